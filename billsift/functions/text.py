@@ -36,3 +36,13 @@ def text_or_empty(c: Column) -> Column:
 def sender_key(c: Column) -> Column:
     """Sending address normalised for grouping: trimmed of white space and lower-cased."""
     return F.lower(strip(c))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_month(ts: Column) -> Column:
+    """First day of the UTC month of a timestamp."""
+    return F.trunc(utc_date(ts), "month")

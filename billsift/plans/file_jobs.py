@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from billsift.functions import fields as H
 from billsift.functions import items as L
+from billsift.functions.text import utc_month
 from billsift.operators import invoices as I
 from billsift.operators import uploads as U
 from billsift.operators.issues import extraction_issues
@@ -200,9 +201,7 @@ def lines_by_upload_month_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def upload_month_lines(files: DataFrame) -> DataFrame:
     """Standard lines of PDF uploads with ``upload_month`` (first day of the UTC month)."""
     keys = ("file_id", "path", "upload_month")
-    with_month = files.withColumn(
-        "upload_month", F.trunc(F.to_date("modification_time"), "month")
-    )
+    with_month = files.withColumn("upload_month", utc_month(F.col("modification_time")))
     docs = U.pdf_documents(with_month, keys)
     lines = I.extract_lines(docs, STANDARD, keys)
     return lines.select("upload_month", "file_id", "path", *[c for c in lines.columns if c not in keys])

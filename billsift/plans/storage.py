@@ -8,6 +8,8 @@ storage as well.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "billsift.output.dir"
@@ -38,3 +40,25 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, asked of the path's own file system (local, HDFS, S3...)."""
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.isDirectory(hadoop_path))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def input_key(path: str) -> str:
+    """A short folder name standing for an input path, for outputs that accumulate per input."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
