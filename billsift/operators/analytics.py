@@ -224,14 +224,21 @@ def approx_amount_quantiles_by_hsn(lines: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def top_hsn_codes(lines: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most billed commodity codes with their line counts.
+def top_hsn_codes(lines: DataFrame, k: int = 20, share: float = 0.05) -> DataFrame:
+    """The commodity codes billed on more than ``share`` of all lines, at most ``k``, by count.
 
-    Codes have a bounded domain, so the count per code is exact and cheap: each partition
-    pre-aggregates before the shuffle, and only the top ``k`` are kept (a top-k, not a sort).
+    Counts per code are exact: each partition pre-aggregates before the shuffle, so a hot code
+    costs one partial row per partition. The per-code table is cached for the two steps that read
+    it; only the total line count and the at most ``k`` result rows reach the driver.
     """
-    counts = lines.groupBy("hsn_sac").agg(F.count("*").alias("n_lines_estimate"))
-    top = counts.orderBy(F.desc("n_lines_estimate"), F.asc("hsn_sac")).limit(k)
-    return _ranked(top, [F.desc("n_lines_estimate"), F.asc("hsn_sac")]).select(
-        "rank", "hsn_sac", "n_lines_estimate"
-    )
+    counts = lines.groupBy("hsn_sac").agg(F.count("*").alias("n_lines_estimate")).persist()
+    try:
+        total = counts.agg(F.sum("n_lines_estimate").alias("n")).first().n or 0
+        heavy = counts.where(F.col("n_lines_estimate") > F.lit(total * share))
+        top = heavy.orderBy(F.desc("n_lines_estimate"), F.asc("hsn_sac")).limit(k)
+        ranked = _ranked(top, [F.desc("n_lines_estimate"), F.asc("hsn_sac")]).select(
+            "rank", "hsn_sac", "n_lines_estimate"
+        )
+        return lines.sparkSession.createDataFrame(ranked.collect(), ranked.schema)
+    finally:
+        counts.unpersist()
