@@ -15,6 +15,7 @@ from billsift.operators import analytics as A
 from billsift.operators import invoices as I
 from billsift.operators import versions as V
 from billsift.operators.profiles import STANDARD
+from billsift.plans import duckdb_rules as R
 from billsift.plans.text_jobs import text_issues
 from billsift.sources import tables
 
@@ -120,3 +121,131 @@ def approx_amount_quantiles_by_hsn_job(spark: SparkSession, tables_dir: str) ->
 def approx_top_hsn_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequently billed commodity codes."""
     return A.top_hsn_codes(current_lines(spark, tables_dir), 20)
+
+
+# SQL (DuckDB, tables as views under their names) stating what the jobs above return.
+_CURRENT = f"WITH {R.CURRENT_TEXTS},\n{R.invoice_records_sql('cur', 'doc_id, sender, received_at')}"
+_DOC_STATS = f"""{_CURRENT},
+st AS (
+  SELECT r.doc_id, r.sender, r.received_at, r.gstin, r.gstin_no, r.invoice_no, r.date_of_invoice,
+    count(l.line_no) AS n_lines, coalesce(sum(l.amount), 0.0) AS total,
+    count(l.line_no) - count(l.amount) AS n_bad
+  FROM rec r LEFT JOIN lin l ON l.doc_id = r.doc_id
+  GROUP BY ALL
+)"""
+_MONTH = (
+    "CASE WHEN regexp_full_match(date_of_invoice, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') "
+    "THEN CAST(date_trunc('month', try_strptime(date_of_invoice, '%d-%m-%Y')) AS DATE) END"
+)
+
+LATEST_INVOICE_TEXTS_SQL = f"""WITH {R.CURRENT_TEXTS},
+nv AS (SELECT doc_id, count(DISTINCT (received_at, text)) AS n FROM invoice_texts GROUP BY doc_id)
+SELECT doc_id, sender, received_at, channel, text, CAST(n AS INTEGER) AS n_versions
+FROM cur JOIN nv USING (doc_id)"""
+
+DROP_REDELIVERED_TEXTS_SQL = """SELECT doc_id, sender, received_at, channel, text,
+  CAST(count(*) AS INTEGER) AS n_copies
+FROM invoice_texts GROUP BY ALL"""
+
+DUPLICATE_INVOICE_NUMBERS_SQL = f"""{_CURRENT},
+f AS (
+  SELECT doc_id, gstin_no, invoice_no, date_of_invoice FROM rec
+  WHERE gstin_no <> '' AND invoice_no <> '' AND date_of_invoice <> ''
+),
+g AS (SELECT gstin_no, invoice_no, date_of_invoice, count(*) AS n FROM f GROUP BY ALL HAVING count(*) >= 2)
+SELECT doc_id, gstin_no, invoice_no, date_of_invoice, CAST(n AS INTEGER) AS n_docs
+FROM f JOIN g USING (gstin_no, invoice_no, date_of_invoice)"""
+
+SUPPLIER_DIRECTORY_SQL = f"""{_CURRENT},
+d AS (SELECT * FROM rec WHERE gstin_no <> ''),
+b AS (SELECT gstin_no, count(*) AS n, min(received_at) AS f, max(received_at) AS l FROM d GROUP BY gstin_no),
+cn AS (
+  SELECT gstin_no, company_name,
+    row_number() OVER (PARTITION BY gstin_no ORDER BY count(*) DESC, company_name) AS rn
+  FROM d GROUP BY gstin_no, company_name
+),
+pn AS (
+  SELECT gstin_no, pan_no,
+    row_number() OVER (PARTITION BY gstin_no ORDER BY count(*) DESC, pan_no) AS rn
+  FROM d WHERE pan_no <> '' GROUP BY gstin_no, pan_no
+)
+SELECT b.gstin_no, CAST(b.n AS INTEGER) AS n_docs, cn.company_name, coalesce(pn.pan_no, '') AS pan_no,
+  b.f AS first_received, b.l AS last_received
+FROM b JOIN cn ON cn.gstin_no = b.gstin_no AND cn.rn = 1
+LEFT JOIN pn ON pn.gstin_no = b.gstin_no AND pn.rn = 1"""
+
+BUYER_TOTALS_SQL = f"""{_DOC_STATS}
+SELECT gstin, CAST(count(*) AS INTEGER) AS n_docs, CAST(sum(n_lines) AS INTEGER) AS n_lines,
+  sum(total) AS total_amount, CAST(sum(n_bad) AS INTEGER) AS n_bad
+FROM st GROUP BY gstin"""
+
+INVOICE_TOTALS_SQL = f"""{_DOC_STATS}
+SELECT doc_id, gstin_no, invoice_no, CAST(n_lines AS INTEGER) AS n_lines, total AS total_amount,
+  CAST(n_bad AS INTEGER) AS n_bad
+FROM st"""
+
+HSN_TOTALS_SQL = f"""{_CURRENT}
+SELECT hsn_sac, CAST(count(*) AS INTEGER) AS n_lines, CAST(count(DISTINCT doc_id) AS INTEGER) AS n_docs,
+  coalesce(sum(CASE WHEN regexp_full_match(quintal, {R.q(R.ASCII_NUMBER)}) THEN CAST(quintal AS DOUBLE) END), 0.0)
+    AS total_quintal,
+  coalesce(sum(amount), 0.0) AS total_amount
+FROM lin GROUP BY hsn_sac"""
+
+MONTHLY_AMOUNT_BY_SUPPLIER_SQL = f"""{_DOC_STATS}
+SELECT gstin_no, {_MONTH} AS month, CAST(count(*) AS INTEGER) AS n_docs,
+  CAST(sum(n_lines) AS INTEGER) AS n_lines, sum(total) AS total_amount
+FROM st WHERE n_lines > 0 GROUP BY ALL"""
+
+FIELD_FILL_RATES_SQL = f"""{_CURRENT},
+u AS (
+  UNPIVOT (SELECT company_name, invoice_no, fssai, date_of_invoice, gstin_no, gstin, pan_no, tan_no,
+    std, shipped_to, transport, place_of_supply, vehicle_no, licence_no, mobile_no FROM rec)
+  ON COLUMNS(*) INTO NAME field VALUE v
+)
+SELECT field, CAST(count(*) AS INTEGER) AS n_docs,
+  CAST(count_if(v <> CASE WHEN field = 'company_name' THEN 'N/A' ELSE '' END) AS INTEGER) AS n_filled,
+  count_if(v <> CASE WHEN field = 'company_name' THEN 'N/A' ELSE '' END) / count(*) AS fill_rate
+FROM u GROUP BY field"""
+
+LAYOUT_COMPARISON_SQL = f"""WITH {R.CURRENT_TEXTS},
+c AS (
+  SELECT doc_id, len(regexp_extract_all(coalesce(text, ''), {R.q(R.ITEM)}, 0)) AS ns,
+    len(regexp_extract_all(coalesce(text, ''), {R.q(R.PRINTED_ITEM)}, 0)) AS np
+  FROM cur
+)
+SELECT doc_id, CAST(ns AS INTEGER) AS n_standard, CAST(np AS INTEGER) AS n_printed,
+  CASE WHEN ns > 0 AND ns >= np THEN 'standard' WHEN np > ns THEN 'printed' ELSE 'none' END AS best
+FROM c"""
+
+ISSUES_BY_SENDER_SQL = f"""WITH rec AS (
+  SELECT doc_id, lower({R.strip_sql('sender')}) AS sender_key,
+    regexp_extract_all(coalesce(text, ''), {R.q(R.ITEM)}, 5) AS g_quintal,
+    regexp_extract_all(coalesce(text, ''), {R.q(R.ITEM)}, 6) AS g_rate,
+    len(regexp_extract_all(coalesce(text, ''), {R.q(R.HSN_CODE)}, 1)) AS n_codes,
+    len(regexp_extract_all(coalesce(text, ''), {R.q(R.PRINTED_ITEM)}, 0)) AS n_printed
+  FROM invoice_texts
+),
+iss AS (
+{R.issues_sql("rec", "doc_id, sender_key", "SELECT doc_id, sender_key, 'length_mismatch', NULL FROM rec WHERE n_codes <> n_printed")}
+)
+SELECT sender_key, issue, CAST(count(*) AS INTEGER) AS n_rows, CAST(count(DISTINCT doc_id) AS INTEGER) AS n_docs
+FROM iss GROUP BY ALL"""
+
+TOP_GOODS_BY_AMOUNT_SQL = f"""{_CURRENT},
+g AS (SELECT goods_description, coalesce(sum(amount), 0.0) AS total_amount, count(*) AS n FROM lin GROUP BY goods_description)
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, goods_description) AS INTEGER) AS rank,
+  goods_description, total_amount, CAST(n AS INTEGER) AS n_lines
+FROM g ORDER BY rank LIMIT 10"""
+
+GSTINS_PER_SENDER_SQL = f"""{_CURRENT},
+k AS (SELECT lower({R.strip_sql('sender')}) AS sender_key, gstin_no FROM rec WHERE sender IS NOT NULL),
+pg AS (SELECT sender_key, gstin_no, count(*) AS n FROM k GROUP BY ALL),
+agg AS (SELECT sender_key, count_if(gstin_no <> '') AS n_gstins, sum(n) AS n_docs FROM pg GROUP BY sender_key),
+top AS (
+  SELECT sender_key, gstin_no, row_number() OVER (PARTITION BY sender_key ORDER BY n DESC, gstin_no) AS rn
+  FROM pg WHERE gstin_no <> ''
+)
+SELECT a.sender_key, CAST(a.n_gstins AS INTEGER) AS n_gstins, CAST(a.n_docs AS INTEGER) AS n_docs,
+  t.gstin_no AS top_gstin
+FROM agg a JOIN top t ON t.sender_key = a.sender_key AND t.rn = 1
+WHERE a.n_gstins >= 2"""

@@ -14,6 +14,7 @@ from billsift.functions.text import flatten_newlines, preview, text_or_empty
 from billsift.operators import invoices as I
 from billsift.operators.issues import extraction_issues
 from billsift.operators.profiles import COMPACT, PRINTED, STANDARD
+from billsift.plans import duckdb_rules as R
 from billsift.plans.storage import output_path
 from billsift.sinks import writers as W
 from billsift.sources import tables
@@ -89,3 +90,32 @@ def export_lines_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def standard_text_lines(texts: DataFrame, keys=TEXT_KEYS) -> DataFrame:
     return I.extract_lines(texts, STANDARD, keys)
 
+
+
+# SQL (DuckDB, tables as views under their names) stating what the jobs above return.
+_TEXT_RECORDS = "WITH " + R.invoice_records_sql("invoice_texts", "doc_id, received_at")
+
+STANDARD_TEXT_LINES_SQL = f"""{_TEXT_RECORDS}
+SELECT doc_id, received_at, CAST(line_no AS INTEGER) AS line_no, {R.STANDARD_COLUMNS} FROM lin"""
+
+TEXT_HEADERS_SQL = f"""{_TEXT_RECORDS}
+SELECT doc_id, received_at, company_name, invoice_no, fssai, date_of_invoice, gstin_no, gstin,
+  pan_no, tan_no, std, shipped_to, transport, place_of_supply, vehicle_no, licence_no, mobile_no,
+  CAST(len(g_goods_description) AS INTEGER) AS n_items
+FROM rec"""
+
+TEXT_ISSUES_SQL = f"""WITH rec AS (
+  SELECT doc_id, received_at,
+    regexp_extract_all(coalesce(text, ''), {R.q(R.ITEM)}, 5) AS g_quintal,
+    regexp_extract_all(coalesce(text, ''), {R.q(R.ITEM)}, 6) AS g_rate,
+    len(regexp_extract_all(coalesce(text, ''), {R.q(R.HSN_CODE)}, 1)) AS n_codes,
+    len(regexp_extract_all(coalesce(text, ''), {R.q(R.PRINTED_ITEM)}, 0)) AS n_printed
+  FROM invoice_texts
+)
+{R.issues_sql("rec", "doc_id, received_at", "SELECT doc_id, received_at, 'length_mismatch', NULL FROM rec WHERE n_codes <> n_printed")}"""
+
+TEXT_PREVIEW_SQL = """SELECT doc_id, received_at, coalesce(substring(text, 1, 1000), '') AS preview
+FROM invoice_texts"""
+
+FLATTEN_NEWLINES_SQL = """SELECT doc_id, received_at, replace(text, chr(10), ' ') AS text
+FROM invoice_texts"""
