@@ -137,8 +137,9 @@ PDF_NAME = r"(?i)\.pdf$"
 # used_ocr)``. Readable content is UTF-8 holding a JSON array of objects; the page 'text' values
 # (absent or null as '') are joined without separator, and the 'scan' values replace them when the
 # joined text layer has no character outside Unicode white space.
-FILE_DOCUMENTS = f"""pdf AS (
-  SELECT file_id, path, modification_time, content FROM invoice_files
+def file_documents_sql(source: str = "invoice_files") -> str:
+    return f"""pdf AS (
+  SELECT file_id, path, modification_time, content FROM {source}
   WHERE regexp_matches(path, {q(PDF_NAME)})
 ),
 dec AS (
@@ -175,6 +176,9 @@ fdocs AS (
 )"""
 
 
+FILE_DOCUMENTS = file_documents_sql()
+
+
 def issues_sql(source: str, keys: str, extra: str = "") -> str:
     """Issue rows ``keys, issue, detail`` of the records ``source`` (``rec`` columns), as the
     union of no_items, bad_number per item and the ``extra`` selects."""

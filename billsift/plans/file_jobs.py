@@ -16,6 +16,7 @@ from billsift.operators import invoices as I
 from billsift.operators import uploads as U
 from billsift.operators.issues import extraction_issues
 from billsift.operators.profiles import COMPACT, PRINTED, STANDARD
+from billsift.plans import duckdb_rules as R
 from billsift.plans.storage import checkpoint, output_path
 from billsift.sinks import writers as W
 from billsift.sources import pages as P
@@ -230,3 +231,89 @@ def header_fields(text_col: str = "text"):
 
 def standard_item_count(text_col: str = "text"):
     return L.STANDARD.count(F.coalesce(F.col(text_col), F.lit("")))
+
+
+# SQL (DuckDB, tables as views under their names) stating what the jobs above return.
+_FILE_RECORDS = f"""WITH {R.FILE_DOCUMENTS},
+{R.invoice_records_sql("(SELECT * FROM fdocs WHERE readable)", "file_id, path, modification_time, used_ocr")}"""
+
+SELECT_PDF_FILES_SQL = f"""SELECT file_id, path, modification_time, length FROM invoice_files
+WHERE regexp_matches(path, {R.q(R.PDF_NAME)})"""
+
+UPLOAD_HISTORY_BY_PATH_SQL = """WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY modification_time DESC, file_id DESC) AS rn
+  FROM invoice_files
+)
+SELECT path, CAST(count(*) AS INTEGER) AS n_uploads, CAST(count(DISTINCT content) AS INTEGER) AS n_contents,
+  min(modification_time) AS first_time, max(modification_time) AS last_time,
+  max(CASE WHEN rn = 1 THEN file_id END) AS current_file_id,
+  max(CASE WHEN rn = 1 THEN length END) AS current_length
+FROM r GROUP BY path"""
+
+DUPLICATE_FILE_CONTENTS_SQL = """WITH g AS (
+  SELECT content, count(*) AS n, min(file_id) AS f FROM invoice_files GROUP BY content HAVING count(*) >= 2
+)
+SELECT file_id, path, CAST(n AS INTEGER) AS group_size, f AS first_file_id
+FROM invoice_files JOIN g USING (content)"""
+
+ASSEMBLE_DOCUMENTS_SQL = f"""WITH {R.FILE_DOCUMENTS}
+SELECT file_id, layer AS text FROM fdocs WHERE readable"""
+
+PAGE_STATS_BY_FILE_SQL = f"""WITH {R.FILE_DOCUMENTS}
+SELECT file_id, CAST(n_pages AS INTEGER) AS n_pages,
+  CAST(len(list_filter(page_texts, lambda x: NOT regexp_matches(x, {R.q(f'[^{R.WS}]')}))) AS INTEGER) AS n_blank,
+  CAST(length(layer) AS BIGINT) AS n_chars
+FROM fdocs WHERE readable"""
+
+OCR_SHARE_BY_FOLDER_SQL = f"""WITH {R.FILE_DOCUMENTS}
+SELECT regexp_extract(path, '(?s)^(.*)/', 1) AS folder, CAST(count(*) AS INTEGER) AS n_files,
+  CAST(count_if(NOT readable) AS INTEGER) AS n_unreadable, CAST(count_if(used_ocr) AS INTEGER) AS n_ocr,
+  count_if(used_ocr) / count(*) AS ocr_share
+FROM fdocs GROUP BY ALL"""
+
+QUARANTINE_UNREADABLE_FILES_SQL = f"""WITH {R.FILE_DOCUMENTS}
+SELECT f.file_id, f.path, f.length,
+  CASE WHEN NOT regexp_matches(f.path, {R.q(R.PDF_NAME)}) THEN 'not_pdf'
+    WHEN octet_length(f.content) = 0 THEN 'empty'
+    WHEN NOT d.readable THEN 'unreadable' END AS reason
+FROM invoice_files f LEFT JOIN fdocs d USING (file_id)
+WHERE NOT regexp_matches(f.path, {R.q(R.PDF_NAME)}) OR octet_length(f.content) = 0 OR NOT d.readable"""
+
+CONSOLIDATE_INVOICES_SQL = f"""{_FILE_RECORDS}
+SELECT file_id, path, CAST(line_no AS INTEGER) AS line_no, {R.STANDARD_COLUMNS} FROM lin"""
+
+LINES_BY_UPLOAD_MONTH_SQL = f"""{_FILE_RECORDS}
+SELECT CAST(date_trunc('month', timezone('UTC', modification_time)) AS DATE) AS upload_month, file_id, path,
+  CAST(line_no AS INTEGER) AS line_no, {R.STANDARD_COLUMNS}
+FROM lin"""
+
+FILE_INVOICE_HEADERS_SQL = f"""WITH {R.FILE_DOCUMENTS},
+{R.invoice_records_sql("fdocs", "file_id, path, readable, used_ocr")}
+SELECT file_id, path, readable, used_ocr,
+  {", ".join(f"CASE WHEN readable THEN {c} END AS {c}" for c in (
+      "company_name", "invoice_no", "fssai", "date_of_invoice", "gstin_no", "gstin", "pan_no", "tan_no", "std",
+      "shipped_to", "transport", "place_of_supply", "vehicle_no", "licence_no", "mobile_no"))},
+  CAST(CASE WHEN readable THEN len(g_goods_description) ELSE 0 END AS INTEGER) AS n_items
+FROM rec"""
+
+FILE_EXTRACTION_ISSUES_SQL = f"""{_FILE_RECORDS}
+SELECT file_id, 'decode_error' AS issue, NULL AS detail FROM fdocs WHERE NOT readable
+UNION ALL
+SELECT file_id, 'ocr_used', NULL FROM fdocs WHERE used_ocr
+UNION ALL
+SELECT file_id, issue, detail FROM ({R.issues_sql("rec", "file_id")})"""
+
+OCR_FIELD_AGREEMENT_SQL = f"""WITH {R.FILE_DOCUMENTS},
+both_texts AS (
+  SELECT file_id, layer, scans FROM fdocs WHERE readable AND regexp_matches(layer, {R.q(f'[^{R.WS}]')})
+),
+lay AS (SELECT file_id, {R.headers_sql("layer")} FROM both_texts),
+sca AS (SELECT file_id, {R.headers_sql("scans")} FROM both_texts),
+u AS (
+  SELECT field, l.v = s.v AS same FROM
+    (UNPIVOT lay ON COLUMNS(* EXCLUDE (file_id)) INTO NAME field VALUE v) l
+    JOIN (UNPIVOT sca ON COLUMNS(* EXCLUDE (file_id)) INTO NAME field VALUE v) s USING (file_id, field)
+)
+SELECT field, CAST(count(*) AS INTEGER) AS n_files, CAST(count_if(same) AS INTEGER) AS n_equal,
+  count_if(same) / count(*) AS agreement
+FROM u GROUP BY field"""

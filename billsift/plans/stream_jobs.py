@@ -14,6 +14,7 @@ from billsift.operators import invoices as I
 from billsift.operators import uploads as U
 from billsift.operators.issues import extraction_issues
 from billsift.operators.profiles import STANDARD
+from billsift.plans import duckdb_rules as R
 from billsift.plans.storage import exists, input_key, output_path
 from billsift.sources import tables
 from billsift.streaming import counts as C
@@ -128,3 +129,23 @@ def issue_counts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of upload problems per day from the file feed."""
     path = tables.table_path(tables_dir, tables.INVOICE_FILES)
     return issue_counts(spark, path, output_path(spark, "issue_counts_stream", input_key(path)))
+
+
+# SQL (DuckDB, tables as views under their names) stating what the running counts hold once every
+# row has arrived. The line streams end equal to the batch jobs' lines.
+DAILY_INTAKE_SQL = f"""SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, channel,
+  count(*) AS n_rows, count(DISTINCT doc_id) AS n_docs,
+  count_if(text IS NULL OR NOT regexp_matches(text, {R.q(f'[^{R.WS}]')})) AS n_empty
+FROM invoice_texts GROUP BY ALL"""
+
+ISSUE_COUNTS_SQL = f"""WITH {R.FILE_DOCUMENTS},
+{R.invoice_records_sql("(SELECT * FROM fdocs WHERE readable)", "file_id")},
+iss AS (
+  SELECT file_id, 'decode_error' AS issue FROM fdocs WHERE NOT readable
+  UNION ALL SELECT file_id, 'ocr_used' FROM fdocs WHERE used_ocr
+  UNION ALL SELECT file_id, issue FROM ({R.issues_sql("rec", "file_id")})
+  UNION ALL SELECT file_id, 'not_pdf' FROM invoice_files WHERE NOT regexp_matches(path, {R.q(R.PDF_NAME)})
+)
+SELECT CAST(timezone('UTC', f.modification_time) AS DATE) AS day, i.issue,
+  count(DISTINCT i.file_id) AS n_files
+FROM iss i JOIN invoice_files f USING (file_id) GROUP BY ALL"""

@@ -18,6 +18,7 @@ from billsift.functions.text import utc_date
 from billsift.operators import invoices as I
 from billsift.operators import uploads as U
 from billsift.operators.profiles import STANDARD
+from billsift.plans import duckdb_rules as R
 from billsift.plans.storage import input_key, output_path
 from billsift.sinks import upserts
 from billsift.sources import tables
@@ -98,3 +99,20 @@ def upsert_lines_by_doc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for batch in quarter_batches(texts, "received_at"):
         merge_texts(spark, base, batch)
     return upserts.current_lines(spark, base, doc_lines(texts.limit(0)))
+
+
+# SQL (DuckDB, tables as views under their names) stating what the kept tables hold once every
+# batch is merged.
+CURRENT_UPLOAD_LINES_SQL = f"""WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY modification_time DESC, file_id DESC) AS rn
+    FROM invoice_files WHERE regexp_matches(path, {R.q(R.PDF_NAME)})
+  ) WHERE rn = 1
+),
+{R.file_documents_sql("latest")},
+{R.invoice_records_sql("(SELECT * FROM fdocs WHERE readable)", "file_id, path")}
+SELECT path, CAST(line_no AS INTEGER) AS line_no, file_id, {R.STANDARD_COLUMNS} FROM lin"""
+
+CURRENT_DOCUMENT_LINES_SQL = f"""WITH {R.CURRENT_TEXTS},
+{R.invoice_records_sql("cur", "doc_id, received_at")}
+SELECT doc_id, CAST(line_no AS INTEGER) AS line_no, received_at, {R.STANDARD_COLUMNS} FROM lin"""

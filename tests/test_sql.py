@@ -9,7 +9,9 @@ import pytest
 
 from billsift.plans import file_jobs as FJ
 from billsift.plans import report_jobs as RJ
+from billsift.plans import stream_jobs as SJ
 from billsift.plans import text_jobs as TJ
+from billsift.plans import upsert_jobs as UJ
 
 CASES = {
     "standard_text_lines": (TJ.consolidate_invoice_texts_job, TJ.STANDARD_TEXT_LINES_SQL),
@@ -17,6 +19,13 @@ CASES = {
     "text_issues": (TJ.text_extraction_issues_job, TJ.TEXT_ISSUES_SQL),
     "text_preview": (TJ.text_preview_job, TJ.TEXT_PREVIEW_SQL),
     "flatten_newlines": (TJ.flatten_newlines_job, TJ.FLATTEN_NEWLINES_SQL),
+    "export_lines_csv": (TJ.export_lines_csv_job, TJ.STANDARD_TEXT_LINES_SQL),
+    "stream_file_lines": (SJ.stream_file_lines_job, FJ.CONSOLIDATE_INVOICES_SQL),
+    "stream_text_lines": (SJ.stream_text_lines_job, TJ.STANDARD_TEXT_LINES_SQL),
+    "daily_intake": (SJ.daily_intake_stream_job, SJ.DAILY_INTAKE_SQL),
+    "issue_counts": (SJ.issue_counts_stream_job, SJ.ISSUE_COUNTS_SQL),
+    "current_upload_lines": (UJ.upsert_lines_by_path_job, UJ.CURRENT_UPLOAD_LINES_SQL),
+    "current_document_lines": (UJ.upsert_lines_by_doc_job, UJ.CURRENT_DOCUMENT_LINES_SQL),
 }
 for _name in dir(RJ):
     if _name.endswith("_SQL"):
