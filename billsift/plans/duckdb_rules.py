@@ -39,6 +39,11 @@ HEADERS = [
     ("licence_no", f"Licence No{SEP}([{WORD}]+)", False, ""),
     ("mobile_no", f"Mobile No{SEP}({D}+)", False, ""),
 ]
+# Older layouts: the company on the line before the "At." town line, FSSAI after a colon, and the
+# despatch station.
+COMPANY_NAME_AT = ("company_name", f"(?m)^([A-Z][A-Z &,.\\-]+(?:{S}+Ltd.*)?){S}+At\\.", True, "")
+FSSAI_COLON = ("fssai", f"FSSAI{SEP}({D}+)", False, "")
+STATION = ("station", f"Station{SEP}([{WORD}{WS}]+){S}+Billed to", True, "")
 # The buyer: the last GSTIN-shaped word anywhere.
 GSTIN = r"\b([0-9]{2}[A-Z]{5}[0-9]{4}[A-Z][A-Z0-9]Z[A-Z0-9])\b"
 # Standard item line: description, HSN code, bags, pack, quintal, rate.
@@ -74,8 +79,20 @@ def header_sql(column: str, pattern: str, strip: bool, default: str, text: str =
     return f"{value} AS {column}"
 
 
-def headers_sql(text: str = "t") -> str:
-    cols = [header_sql(c, p, s, d, text) for c, p, s, d in HEADERS]
+def profile_headers(profile: str = "standard") -> list[tuple[str, str, bool, str]]:
+    rules = {c: (c, p, s, d) for c, p, s, d in HEADERS}
+    if profile == "compact":
+        keep = ("invoice_no", "date_of_invoice", "gstin_no", "shipped_to", "transport", "vehicle_no",
+                "licence_no", "mobile_no")
+        return [COMPANY_NAME_AT] + [rules[c] for c in keep]
+    if profile == "printed":
+        rules.update(company_name=COMPANY_NAME_AT, fssai=FSSAI_COLON)
+        return list(rules.values()) + [STATION]
+    return HEADERS
+
+
+def headers_sql(text: str = "t", profile: str = "standard") -> str:
+    cols = [header_sql(c, p, s, d, text) for c, p, s, d in profile_headers(profile)]
     cols.append(f"coalesce(regexp_extract_all({text}, {q(GSTIN)}, 1)[-1], '') AS gstin")
     return ",\n    ".join(cols)
 
@@ -86,17 +103,20 @@ def amount_sql(quintal: str, rate: str) -> str:
     return f"CASE WHEN {ok} THEN CAST(printf('%.2f', {product}) AS DOUBLE) END"
 
 
-def invoice_records_sql(source: str, keys: str) -> str:
+def invoice_records_sql(source: str, keys: str, profile: str = "standard") -> str:
     """CTEs ``rec`` (keys, headers, item capture lists) and ``lin`` (one row per item)."""
+    if profile == "printed":
+        return _printed_records_sql(source, keys)
     groups = ",\n    ".join(
         f"regexp_extract_all(t, {q(ITEM)}, {i + 1}) AS g_{name}" for i, name in enumerate(ITEM_GROUPS)
     )
     dashed = ",\n    ".join(
         f"CASE WHEN {c} IN ('', '.', 'Total', 'Advance') THEN '-' ELSE {c} END AS {c}" for c in DASHED
     )
+    replace = f"REPLACE ({dashed})" if profile == "standard" else ""
     return f"""rec AS (
   SELECT {keys},
-    {headers_sql()},
+    {headers_sql(profile=profile)},
     {groups}
   FROM (SELECT *, coalesce(text, '') AS t FROM {source})
 ),
@@ -107,17 +127,49 @@ items AS (
   FROM rec, range(1, len(g_goods_description) + 1) AS r(i)
 ),
 lin AS (
-  SELECT * REPLACE ({dashed}), {amount_sql('quintal', 'rate')} AS amount
+  SELECT * {replace}, {amount_sql('quintal', 'rate')} AS amount
   FROM items
 )"""
 
 
+def _printed_records_sql(source: str, keys: str) -> str:
+    names = ("goods_description", "bags", "quintal", "rate", "amount")
+    groups = ",\n    ".join(
+        f"regexp_extract_all(t, {q(PRINTED_ITEM)}, {i + 1}) AS g_{name}" for i, name in enumerate(names)
+    )
+    return f"""rec AS (
+  SELECT {keys},
+    {headers_sql(profile="printed")},
+    {groups},
+    regexp_extract_all(t, {q(HSN_CODE)}, 1) AS g_codes
+  FROM (SELECT *, coalesce(text, '') AS t FROM {source})
+),
+lin AS (
+  SELECT rec.*, i AS line_no,
+    g_goods_description[i] AS goods_description, g_bags[i] AS bags, g_quintal[i] AS quintal,
+    g_rate[i] AS rate, g_amount[i] AS amount,
+    CASE WHEN len(g_codes) = len(g_goods_description) THEN g_codes[i] END AS hsn_sac
+  FROM rec, range(1, len(g_goods_description) + 1) AS r(i)
+)"""
+
+
 STANDARD_COLUMNS = (
     "goods_description, hsn_sac, bags, pack, quintal, rate, amount, company_name, invoice_no, fssai, "
     "date_of_invoice, gstin_no, gstin, pan_no, tan_no, std, shipped_to, transport, place_of_supply, "
     "vehicle_no, licence_no, mobile_no"
 )
 
+COMPACT_COLUMNS = (
+    "goods_description, hsn_sac, bags, pack, quintal, rate, amount, company_name, invoice_no, "
+    "date_of_invoice, gstin_no, gstin, shipped_to, transport, vehicle_no, licence_no, mobile_no"
+)
+
+PRINTED_COLUMNS = (
+    "goods_description, bags, quintal, rate, amount, company_name, invoice_no, date_of_invoice, gstin_no, "
+    "fssai, pan_no, tan_no, place_of_supply, station, gstin, hsn_sac, shipped_to, transport, vehicle_no, "
+    "licence_no, mobile_no, std"
+)
+
 # The current version of each document: latest received_at, then greatest text (NULL lowest);
 # rows equal in both are told apart by sender and channel, greatest first.
 CURRENT_TEXTS = """cur AS (

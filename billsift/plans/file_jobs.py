@@ -317,3 +317,28 @@ u AS (
 SELECT field, CAST(count(*) AS INTEGER) AS n_files, CAST(count_if(same) AS INTEGER) AS n_equal,
   count_if(same) / count(*) AS agreement
 FROM u GROUP BY field"""
+
+CONSOLIDATE_INVOICES_COMPACT_SQL = f"""WITH {R.FILE_DOCUMENTS},
+{R.invoice_records_sql("(SELECT * FROM fdocs WHERE readable)", "file_id, path", "compact")}
+SELECT file_id, path, CAST(line_no AS INTEGER) AS line_no, {R.COMPACT_COLUMNS} FROM lin"""
+
+_LATEST_UPLOADS = f"""latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY modification_time DESC, file_id DESC) AS rn
+    FROM invoice_files WHERE regexp_matches(path, {R.q(R.PDF_NAME)})
+  ) WHERE rn = 1
+)"""
+
+WORKBOOK_PER_FILE_COMPACT_SQL = f"""WITH {_LATEST_UPLOADS},
+{R.file_documents_sql("latest")},
+{R.invoice_records_sql("(SELECT * FROM fdocs WHERE readable)", "file_id, path", "compact")}
+SELECT replace(path, '.pdf', '_details.xlsx') AS output_name, file_id, CAST(line_no AS INTEGER) AS line_no,
+  {R.COMPACT_COLUMNS}
+FROM lin"""
+
+WORKBOOK_PER_FILE_PRINTED_SQL = f"""WITH {_LATEST_UPLOADS},
+{R.file_documents_sql("latest")},
+{R.invoice_records_sql("(SELECT * FROM fdocs WHERE readable)", "file_id, path", "printed")}
+SELECT replace(path, '.pdf', '_details.xlsx') AS output_name, file_id, CAST(line_no AS INTEGER) AS line_no,
+  {R.PRINTED_COLUMNS}
+FROM lin"""

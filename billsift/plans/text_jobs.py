@@ -119,3 +119,9 @@ FROM invoice_texts"""
 
 FLATTEN_NEWLINES_SQL = """SELECT doc_id, received_at, replace(text, chr(10), ' ') AS text
 FROM invoice_texts"""
+
+COMPACT_TEXT_LINES_SQL = f"""WITH {R.invoice_records_sql("invoice_texts", "doc_id, received_at", "compact")}
+SELECT doc_id, received_at, CAST(line_no AS INTEGER) AS line_no, {R.COMPACT_COLUMNS} FROM lin"""
+
+PRINTED_TEXT_LINES_SQL = f"""WITH {R.invoice_records_sql("invoice_texts", "doc_id, received_at", "printed")}
+SELECT doc_id, received_at, CAST(line_no AS INTEGER) AS line_no, {R.PRINTED_COLUMNS} FROM lin"""

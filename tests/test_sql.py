@@ -20,6 +20,8 @@ CASES = {
     "text_preview": (TJ.text_preview_job, TJ.TEXT_PREVIEW_SQL),
     "flatten_newlines": (TJ.flatten_newlines_job, TJ.FLATTEN_NEWLINES_SQL),
     "export_lines_csv": (TJ.export_lines_csv_job, TJ.STANDARD_TEXT_LINES_SQL),
+    "compact_text_lines": (TJ.consolidate_invoice_texts_compact_job, TJ.COMPACT_TEXT_LINES_SQL),
+    "printed_text_lines": (TJ.printed_lines_from_texts_job, TJ.PRINTED_TEXT_LINES_SQL),
     "stream_file_lines": (SJ.stream_file_lines_job, FJ.CONSOLIDATE_INVOICES_SQL),
     "stream_text_lines": (SJ.stream_text_lines_job, TJ.STANDARD_TEXT_LINES_SQL),
     "daily_intake": (SJ.daily_intake_stream_job, SJ.DAILY_INTAKE_SQL),
