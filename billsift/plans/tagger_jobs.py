@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from billsift.functions import items as L
 from billsift.operators.profiles import STANDARD
+from billsift.plans import duckdb_rules as DR
 from billsift.plans import report_jobs
 from billsift.plans.storage import output_path
 from billsift.sinks import writers as W
@@ -229,3 +230,86 @@ def rules_vs_tagger_agreement_job(spark: SparkSession, tables_dir: str) -> DataF
         *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in ("n_docs", "n_found", "n_equal")],
     )
 
+
+
+# SQL (DuckDB, tables as views under their names) stating what the annotation jobs return. Spans
+# are compared pairwise within their example, which holds a few dozen at most.
+_LABELS = ", ".join(DR.q(label) for label in A.LABELS)
+_TOKENS = f"""pieces AS (
+  SELECT example_id, regexp_extract_all(text, {DR.q(r"(?s)[\p{L}\p{M}\p{N}]+(?:[.,][0-9]+)*|.")}, 0) AS p
+  FROM annotated_examples WHERE text IS NOT NULL
+),
+runs AS (
+  SELECT example_id, pos, token,
+    sum(length(token)) OVER (PARTITION BY example_id ORDER BY pos) AS end_char
+  FROM (SELECT example_id, unnest(p) AS token, unnest(range(1, len(p) + 1)) AS pos FROM pieces)
+),
+tok AS (
+  SELECT example_id, CAST(row_number() OVER (PARTITION BY example_id ORDER BY pos) AS INTEGER) AS token_no,
+    token, CAST(end_char - length(token) AS INTEGER) AS start_char, CAST(end_char AS INTEGER) AS end_char
+  FROM runs WHERE NOT regexp_full_match(token, {DR.q(DR.S)})
+)"""
+_SPANS = f"""{_TOKENS},
+sp AS (
+  SELECT example_id, annotator, text, generate_subscripts(entities, 1) AS span_no, unnest(entities) AS e
+  FROM annotated_examples
+),
+b AS (
+  SELECT example_id, annotator, text, span_no, e.start_char AS s, e.end_char AS en, e.label AS label,
+    coalesce(e.start_char >= 0 AND e.end_char <= length(text) AND e.start_char < e.end_char, false) AS in_range,
+    coalesce(e.label IN ({_LABELS}), false) AS known
+  FROM sp
+),
+ov AS (
+  SELECT a.example_id, a.span_no FROM b a JOIN b o
+    ON a.example_id = o.example_id AND a.span_no <> o.span_no AND o.s < a.en AND a.s < o.en
+  WHERE a.in_range AND a.known AND o.in_range AND o.known
+  GROUP BY ALL
+),
+st AS (
+  SELECT b.*, CASE
+      WHEN NOT in_range THEN 'out_of_range'
+      WHEN NOT known THEN 'unknown_label'
+      WHEN ov.span_no IS NOT NULL THEN 'overlapping'
+      WHEN NOT EXISTS (SELECT 1 FROM tok t WHERE t.example_id = b.example_id AND t.start_char = b.s)
+        OR NOT EXISTS (SELECT 1 FROM tok t WHERE t.example_id = b.example_id AND t.end_char = b.en)
+        THEN 'misaligned'
+      ELSE 'aligned' END AS status,
+    CASE WHEN in_range THEN substring(text, s + 1, en - s) END AS entity_text
+  FROM b LEFT JOIN ov USING (example_id, span_no)
+),
+tags AS (
+  SELECT t.*, CASE
+      WHEN EXISTS (SELECT 1 FROM st WHERE st.example_id = t.example_id AND st.status NOT IN ('aligned', 'out_of_range')
+        AND st.s < t.end_char AND t.start_char < st.en) THEN NULL
+      ELSE coalesce((SELECT CASE WHEN st.s = t.start_char THEN 'B-' ELSE 'I-' END || st.label FROM st
+        WHERE st.example_id = t.example_id AND st.status = 'aligned' AND st.s <= t.start_char AND t.end_char <= st.en), 'O')
+    END AS tag
+  FROM tok t
+)"""
+
+ENTITY_LABELS_SQL = f"""SELECT e.label AS label, CAST(count(*) AS INTEGER) AS n_spans,
+  CAST(count(DISTINCT example_id) AS INTEGER) AS n_examples, coalesce(e.label IN ({_LABELS}), false) AS known
+FROM (SELECT example_id, unnest(entities) AS e FROM annotated_examples)
+GROUP BY e.label"""
+
+TOKENIZE_EXAMPLES_SQL = f"""WITH {_TOKENS}
+SELECT example_id, token_no, token, start_char, end_char FROM tok"""
+
+LOAD_ANNOTATIONS_SQL = f"""WITH {_SPANS}
+SELECT example_id, CAST(span_no AS INTEGER) AS span_no, s AS start_char, en AS end_char, label, entity_text, status
+FROM st"""
+
+SPAN_ALIGNMENT_REPORT_SQL = f"""WITH {_SPANS}
+SELECT annotator, status, CAST(count(*) AS INTEGER) AS n_spans, CAST(count(DISTINCT example_id) AS INTEGER) AS n_examples
+FROM st GROUP BY ALL"""
+
+ALIGN_SPANS_SQL = f"""WITH {_SPANS}
+SELECT example_id, token_no, token, start_char, end_char, tag FROM tags"""
+
+DECODE_SPANS_SQL = f"""WITH {_SPANS}
+SELECT example_id, s AS start_char, en AS end_char, label, entity_text FROM st
+WHERE status = 'aligned' AND NOT EXISTS (
+  SELECT 1 FROM tags WHERE tags.example_id = st.example_id AND tags.tag IS NULL
+    AND tags.start_char < st.en AND st.s < tags.end_char
+)"""

@@ -10,6 +10,7 @@ import pytest
 from billsift.plans import file_jobs as FJ
 from billsift.plans import report_jobs as RJ
 from billsift.plans import stream_jobs as SJ
+from billsift.plans import tagger_jobs as GJ
 from billsift.plans import text_jobs as TJ
 from billsift.plans import upsert_jobs as UJ
 
@@ -32,6 +33,9 @@ CASES = {
 for _name in dir(RJ):
     if _name.endswith("_SQL"):
         CASES[_name.lower()] = (getattr(RJ, _name[: -len("_SQL")].lower() + "_job"), getattr(RJ, _name))
+for _name in dir(GJ):
+    if _name.endswith("_SQL"):
+        CASES[_name.lower()] = (getattr(GJ, _name[: -len("_SQL")].lower() + "_job"), getattr(GJ, _name))
 for _name in dir(FJ):
     if _name.endswith("_SQL"):
         CASES[_name.lower()] = (getattr(FJ, _name[: -len("_SQL")].lower() + "_job"), getattr(FJ, _name))
