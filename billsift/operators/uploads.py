@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billsift.plans.storage import checkpoint
 from billsift.sources import pages as P
 from billsift.sources.files import is_pdf_name, select_pdf_files
 
@@ -48,14 +49,16 @@ def quarantine_reasons(files: DataFrame) -> DataFrame:
 def duplicate_contents(files: DataFrame) -> DataFrame:
     """Uploads whose bytes equal another upload's: ``file_id``, ``path``, ``group_size``, ``first_file_id``.
 
-    Rows are grouped by a 256-bit digest with the byte length, so only digests, never the bytes,
-    are shuffled; then the group statistics are joined back by that key.
+    Every file's bytes are read and hashed once into a small checkpointed table of 256-bit
+    digests and lengths; only that table is grouped and joined, never the bytes.
     """
-    keyed = files.select(
-        "file_id",
-        "path",
-        F.sha2(F.col("content"), 256).alias("_digest"),
-        F.octet_length("content").alias("_len"),
+    keyed = checkpoint(
+        files.select(
+            "file_id",
+            "path",
+            F.sha2(F.col("content"), 256).alias("_digest"),
+            F.octet_length("content").alias("_len"),
+        )
     )
     groups = (
         keyed.groupBy("_digest", "_len")

@@ -23,7 +23,7 @@ CURRENT_KEYS = ("doc_id", "sender", "received_at")
 
 
 def current_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.latest_versions(tables.invoice_texts(spark, tables_dir))
+    return V.latest_versions(tables.invoice_texts(spark, tables_dir), count_versions=False)
 
 
 def current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_invoice_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of each invoice document, with its number of distinct versions."""
-    return current_texts(spark, tables_dir)
+    return V.latest_versions(tables.invoice_texts(spark, tables_dir))
 
 
 def drop_redelivered_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
