@@ -129,9 +129,10 @@ def assemble_pages(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
     For page tables produced one row per page, e.g. by a PDF library. The pages of one document
     meet in one group, as they must to form one string.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("page_no", F.coalesce("text", F.lit("")))))
+    page = F.struct(F.col("page_no"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    ordered = F.array_sort(F.collect_list(page))
     return pages.groupBy(*keys).agg(
-        F.array_join(F.transform(ordered, lambda p: p[1]), "").alias("text")
+        F.array_join(F.transform(ordered, lambda p: p["text"]), "").alias("text")
     )
 
 
