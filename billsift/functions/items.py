@@ -1,8 +1,10 @@
 """Item-line rules: every non-overlapping match of an item pattern, in text order.
 
-Items are kept as an ``array<struct>`` built with one ``regexp_extract_all`` per capture group, zipped
-by position (the groups of one match share an index). Cleaning and the amount are plain column
-expressions applied after the array is exploded, so they stay inside generated code.
+Items are kept as an ``array<struct>``: the document is scanned once for whole matches, and the
+capture groups are then read from each match alone, which is a short line. Matching the same
+pattern against its own match gives the same groups (the item patterns have no boundary or end
+anchors), so the long text is scanned once instead of once per group. Cleaning and the amount are
+plain column expressions applied after the array is exploded, so they stay inside generated code.
 """
 
 from __future__ import annotations
@@ -22,12 +24,13 @@ class ItemLayout:
     groups: tuple[str, ...]
 
     def items(self, text: Column) -> Column:
-        regex = F.lit(patterns.java(self.pattern))
-        return F.arrays_zip(
-            *[
-                F.regexp_extract_all(text, regex, F.lit(i + 1)).alias(group)
-                for i, group in enumerate(self.groups)
-            ]
+        regex = patterns.java(self.pattern)
+        matches = F.regexp_extract_all(text, F.lit(regex), F.lit(0))
+        return F.transform(
+            matches,
+            lambda m: F.struct(
+                *[F.regexp_extract(m, regex, i + 1).alias(group) for i, group in enumerate(self.groups)]
+            ),
         )
 
     def count(self, text: Column) -> Column:
