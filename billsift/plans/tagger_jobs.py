@@ -313,3 +313,25 @@ WHERE status = 'aligned' AND NOT EXISTS (
   SELECT 1 FROM tags WHERE tags.example_id = st.example_id AND tags.tag IS NULL
     AND tags.start_char < st.en AND st.s < tags.end_char
 )"""
+
+
+def tagger_confusion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out tokens counted by gold tag and predicted tag, to show which labels are confused.
+
+    Gold tags are those of ``align_spans`` (tokens touching an unusable span are left out); the
+    prediction is the saved tagger's on the same texts. One row per (gold_tag, predicted_tag) pair
+    that occurs.
+    """
+    examples = _examples(spark, tables_dir)
+    tagger = R.saved_tagger(spark, _examples_path(tables_dir))
+    held = _heldout(examples)
+    tokens = TK.tokenize(held, KEY)
+    gold = A.token_tags(tokens, A.span_status(A.spans(held, KEY), tokens, KEY), KEY).where(
+        F.col("tag").isNotNull()
+    )
+    predicted = M.predict_tags(tagger, held, KEY).select(KEY, "token_no", F.col("tag").alias("predicted_tag"))
+    return (
+        gold.join(predicted, [KEY, "token_no"])
+        .groupBy(F.col("tag").alias("gold_tag"), "predicted_tag")
+        .agg(F.count("*").cast("int").alias("n_tokens"))
+    )

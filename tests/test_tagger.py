@@ -158,3 +158,16 @@ def test_tagger_quality_and_reload(spark, sf001, tmp_path):
     assert a == b
     for r in predicted.join(held.select("example_id", "text"), "example_id").collect():
         assert r.text[r.start_char:r.end_char] == r.entity_text and r.label in A.LABELS
+
+
+def test_confusion_counts_every_usable_heldout_token(spark, sf001):
+    from billsift.plans import tagger_jobs as JJ
+
+    rows = JJ.tagger_confusion_job(spark, sf001).collect()
+    examples = tables.annotated_examples(spark, sf001)
+    held = examples.where(M.holdout(examples.example_id))
+    tokens = TK.tokenize(held, "example_id")
+    usable = A.token_tags(tokens, A.span_status(A.spans(held, "example_id"), tokens, "example_id"), "example_id")
+    assert sum(r.n_tokens for r in rows) == usable.where("tag IS NOT NULL").count()
+    correct = sum(r.n_tokens for r in rows if r.gold_tag == r.predicted_tag)
+    assert correct / sum(r.n_tokens for r in rows) > 0.9
