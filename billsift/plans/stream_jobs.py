@@ -23,9 +23,13 @@ from billsift.streaming import feeds
 FILE_KEYS = ("file_id", "path")
 TEXT_KEYS = ("doc_id", "received_at")
 
+# Landed files per micro-batch: a backlog is worked off in bounded batches, each committed on its
+# own, rather than in one batch as large as the backlog.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def file_lines_stream(
-    spark: SparkSession, files_path: str, base: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, files_path: str, base: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Standard lines of newly landed PDF uploads, appended exactly once, issues alongside.
 
@@ -54,7 +58,7 @@ def file_lines_stream(
 
 
 def text_lines_stream(
-    spark: SparkSession, texts_path: str, base: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, texts_path: str, base: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Standard lines of newly received invoice texts, appended to a Parquet table by the file
     sink, whose commit log makes every micro-batch land exactly once."""
@@ -74,7 +78,7 @@ def text_lines_stream(
 
 
 def daily_intake(
-    spark: SparkSession, texts_path: str, base: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, texts_path: str, base: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Running rows, documents and empty texts per UTC day and channel of the text feed."""
     stream = feeds.table_stream(spark, texts_path, max_files_per_trigger)
@@ -89,7 +93,7 @@ def daily_intake(
 
 
 def issue_counts(
-    spark: SparkSession, files_path: str, base: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, files_path: str, base: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Running count of files per UTC day of upload and problem, from the upload feed."""
     stream = feeds.table_stream(spark, files_path, max_files_per_trigger)
