@@ -46,9 +46,15 @@ STANDARD = ItemLayout(
     ("goods_description", "hsn_sac", "bags", "pack", "quintal", "rate"),
 )
 # DESCRIPTION serial bags quintal rate amount: no pack, amount copied as printed.
+#
+# The description class mixes letters and white space, so a search that starts inside a long run of
+# them backtracks through the rest of the run, and trying every start of a run costs the square of
+# its length. Whether a start succeeds depends only on what follows the run, and a later start has
+# fewer characters to work with, so when a run's first character fails as a start every later one
+# fails too. The look-behind skips those later starts: the matches are the same, found in linear time.
 PRINTED = ItemLayout(
     "printed",
-    patterns.LINE_ITEMS_PRINTED,
+    r"(?<![A-Za-z\s])" + patterns.LINE_ITEMS_PRINTED,
     ("goods_description", "bags", "quintal", "rate", "amount"),
 )
 

@@ -107,3 +107,28 @@ def test_dash_cleanup_is_idempotent(spark, sf001):
     once = Counter(tuple(r) for r in lines.collect())
     twice = Counter(tuple(r) for r in I.dash_placeholders(lines, STANDARD.dash_columns).collect())
     assert once == twice
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.text(alphabet="ab AB\n\t0129.,()x", max_size=60))
+def test_printed_layout_guard_keeps_the_matches(text):
+    import re
+
+    from billsift.functions import items as L
+    from billsift.functions import patterns as P
+
+    guarded = L.PRINTED.pattern
+    assert guarded != P.LINE_ITEMS_PRINTED
+    assert re.findall(guarded, text) == re.findall(P.LINE_ITEMS_PRINTED, text)
+
+
+def test_printed_layout_guard_in_spark(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from billsift.functions import items as L
+    from billsift.functions import patterns as P
+
+    plain = L.ItemLayout("plain", P.LINE_ITEMS_PRINTED, L.PRINTED.groups)
+    texts = tables.invoice_texts(spark, sf01).select(F.coalesce("text", F.lit("")).alias("t"))
+    differ = texts.where(F.to_json(L.PRINTED.items(F.col("t"))) != F.to_json(plain.items(F.col("t"))))
+    assert differ.count() == 0
