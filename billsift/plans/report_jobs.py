@@ -249,3 +249,10 @@ SELECT a.sender_key, CAST(a.n_gstins AS INTEGER) AS n_gstins, CAST(a.n_docs AS I
   t.gstin_no AS top_gstin
 FROM agg a JOIN top t ON t.sender_key = a.sender_key AND t.rn = 1
 WHERE a.n_gstins >= 2"""
+
+APPROX_TOP_HSN_CODES_SQL = f"""{_CURRENT},
+c AS (SELECT hsn_sac, count(*) AS n FROM lin GROUP BY hsn_sac),
+t AS (SELECT sum(n) AS total FROM c)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, hsn_sac) AS INTEGER) AS rank, hsn_sac, n AS n_lines_estimate
+FROM c, t WHERE n > total * 0.05
+ORDER BY rank LIMIT 20"""

@@ -335,3 +335,31 @@ def tagger_confusion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(F.col("tag").alias("gold_tag"), "predicted_tag")
         .agg(F.count("*").cast("int").alias("n_tokens"))
     )
+
+_FEATURES = f"""{_TOKENS},
+f AS (
+  SELECT example_id, token_no, token, lower(token) AS norm, left(token, 1) AS prefix, right(token, 3) AS suffix,
+    list_transform(string_split(token, ''), lambda c: CASE
+      WHEN regexp_full_match(c, '\\p{{Lu}}') THEN 'X'
+      WHEN regexp_full_match(c, '\\p{{Ll}}') THEN 'x'
+      WHEN regexp_full_match(c, '\\p{{Nd}}') THEN 'd'
+      ELSE c END) AS m
+  FROM tok
+),
+g AS (
+  SELECT *, array_to_string(list_filter(m, lambda c, i: i < 5
+      OR NOT (c = m[i - 1] AND c = m[i - 2] AND c = m[i - 3] AND c = m[i - 4])), '') AS shape
+  FROM f
+)"""
+
+TOKEN_FEATURES_SQL = f"""WITH {_FEATURES}
+SELECT example_id, token_no, norm, prefix, suffix, shape,
+  lag(norm) OVER w AS prev_norm, lead(norm) OVER w AS next_norm
+FROM g WINDOW w AS (PARTITION BY example_id ORDER BY token_no)"""
+
+BUILD_VOCABULARY_SQL = f"""WITH {_FEATURES},
+roles AS (
+  SELECT DISTINCT example_id, token_no, s FROM g, unnest([token, norm, prefix, suffix, shape]) AS u(s)
+  WHERE ((example_id % 23) + 23) % 23 >= 5
+)
+SELECT s AS string, CAST(count(*) AS INTEGER) AS n_tokens FROM roles GROUP BY s"""
