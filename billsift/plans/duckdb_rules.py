@@ -186,7 +186,7 @@ CURRENT_TEXTS = """cur AS (
 PDF_NAME = r"(?i)\.pdf$"
 
 # Document text of every PDF upload: ``fdocs(file_id, path, modification_time, readable, text,
-# used_ocr)``. Readable content is UTF-8 holding a JSON array of objects; the page 'text' values
+# used_ocr, error)`` with the page lists. Readable content is UTF-8 holding a JSON array of objects; the page 'text' values
 # (absent or null as '') are joined without separator, and the 'scan' values replace them when the
 # joined text layer has no character outside Unicode white space.
 def file_documents_sql(source: str = "invoice_files") -> str:
@@ -195,7 +195,7 @@ def file_documents_sql(source: str = "invoice_files") -> str:
   WHERE regexp_matches(path, {q(PDF_NAME)})
 ),
 dec AS (
-  SELECT file_id, path, modification_time,
+  SELECT file_id, path, modification_time, octet_length(content) AS n_bytes,
     CASE WHEN octet_length(content) > 0 THEN try(decode(content)) END AS s
   FROM pdf
 ),
@@ -216,11 +216,16 @@ pages AS (
       list_transform(json_extract_string(s, '$[*].scan'), lambda x: coalesce(x, '')), '') END AS scans,
     CASE WHEN readable THEN len(json_extract(s, '$[*]')) END AS n_pages,
     CASE WHEN readable THEN list_transform(json_extract_string(s, '$[*].text'), lambda x: coalesce(x, ''))
-      END AS page_texts
+      END AS page_texts,
+    CASE WHEN readable THEN list_transform(json_extract_string(s, '$[*].scan'), lambda x: coalesce(x, ''))
+      END AS page_scans,
+    CASE WHEN n_bytes IS NULL OR n_bytes = 0 THEN 'empty content'
+      WHEN s IS NULL THEN 'content is not UTF-8 text'
+      WHEN NOT readable THEN 'content is not a JSON array of page objects' END AS error
   FROM val
 ),
 fdocs AS (
-  SELECT file_id, path, modification_time, readable, page_texts, n_pages, layer, scans,
+  SELECT file_id, path, modification_time, readable, page_texts, page_scans, n_pages, layer, scans, error,
     coalesce(readable AND NOT regexp_matches(layer, {q(f'[^{WS}]')}), false) AS used_ocr,
     CASE WHEN readable AND NOT regexp_matches(layer, {q(f'[^{WS}]')}) THEN scans
       WHEN readable THEN layer END AS text

@@ -342,3 +342,18 @@ WORKBOOK_PER_FILE_PRINTED_SQL = f"""WITH {_LATEST_UPLOADS},
 SELECT replace(path, '.pdf', '_details.xlsx') AS output_name, file_id, CAST(line_no AS INTEGER) AS line_no,
   {R.PRINTED_COLUMNS}
 FROM lin"""
+
+DECODE_PAGES_SQL = f"""WITH {R.FILE_DOCUMENTS}
+SELECT file_id, CAST(i AS INTEGER) AS page_no, page_texts[i] AS text, NULL AS error
+FROM fdocs, range(1, len(page_texts) + 1) AS r(i) WHERE readable
+UNION ALL
+SELECT file_id, NULL, NULL, error FROM fdocs WHERE NOT readable"""
+
+RECOGNISE_PAGES_SQL = f"""WITH {R.FILE_DOCUMENTS}
+SELECT file_id, CAST(i AS INTEGER) AS page_no, page_scans[i] AS text, NULL AS error
+FROM fdocs, range(1, len(page_scans) + 1) AS r(i) WHERE readable
+UNION ALL
+SELECT file_id, NULL, NULL, error FROM fdocs WHERE NOT readable"""
+
+DOCUMENTS_WITH_FALLBACK_SQL = f"""WITH {R.FILE_DOCUMENTS}
+SELECT file_id, path, text, used_ocr, error FROM fdocs"""
