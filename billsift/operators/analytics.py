@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsift.functions import items as L
+from billsift.operators.groups import attach_group_stats
+from billsift.plans.storage import checkpoint
 from billsift.operators.profiles import STANDARD
 
 DAY_MONTH_YEAR = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
@@ -109,18 +111,22 @@ def field_fill_rates(records: DataFrame, fields=STANDARD.header_names) -> DataFr
 def duplicate_invoice_numbers(records: DataFrame) -> DataFrame:
     """Documents sharing supplier GSTIN, invoice number and date with another document.
 
-    ``records`` hold one row per document (current versions), so a group's size is its count.
+    ``records`` hold one row per document (current versions), so a group's size is its count. The
+    small table of keys per document is checkpointed once, since the group sizes and the split by
+    group size read it several times and would otherwise extract it again.
     """
     key = ["gstin_no", "invoice_no", "date_of_invoice"]
-    filled = records.where(
-        (F.col("gstin_no") != "") & (F.col("invoice_no") != "") & (F.col("date_of_invoice") != "")
-    ).select("doc_id", *key)
+    filled = checkpoint(
+        records.where(
+            (F.col("gstin_no") != "") & (F.col("invoice_no") != "") & (F.col("date_of_invoice") != "")
+        ).select("doc_id", *key)
+    )
     groups = (
         filled.groupBy(*key)
         .agg(F.count("*").cast("int").alias("n_docs"))
         .where(F.col("n_docs") >= 2)
     )
-    return filled.join(groups, key).select("doc_id", *key, "n_docs")
+    return attach_group_stats(filled, groups, key, "n_docs").select("doc_id", *key, "n_docs")
 
 
 def supplier_directory(records: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billsift.operators.groups import attach_group_stats
 from billsift.plans.storage import checkpoint
 from billsift.sources import pages as P
 from billsift.sources.files import is_pdf_name, select_pdf_files
@@ -65,9 +66,8 @@ def duplicate_contents(files: DataFrame) -> DataFrame:
         .agg(F.count("*").cast("int").alias("group_size"), F.min("file_id").alias("first_file_id"))
         .where(F.col("group_size") >= 2)
     )
-    return keyed.join(groups, ["_digest", "_len"]).select(
-        "file_id", "path", "group_size", "first_file_id"
-    )
+    joined = attach_group_stats(keyed, groups, ["_digest", "_len"], "group_size")
+    return joined.select("file_id", "path", "group_size", "first_file_id")
 
 
 def upload_history(files: DataFrame) -> DataFrame:

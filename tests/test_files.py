@@ -142,3 +142,14 @@ def test_current_uploads_pick_latest_then_larger_id(spark):
     files = spark.createDataFrame(rows, SCHEMA)
     assert [r.file_id for r in U.current_uploads(files).collect()] == [2]
     assert files.where(F.col("file_id") > 0).count() == 3
+
+
+def test_group_stats_reach_hot_and_cold_groups_alike(spark):
+    from billsift.operators.groups import attach_group_stats
+
+    rows = spark.createDataFrame([(i, "hot" if i < 50 else f"k{i % 7}") for i in range(80)], "id INT, k STRING")
+    stats = rows.groupBy("k").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    want = sorted(tuple(r) for r in rows.join(stats, "k").select("id", "k", "n", "first").collect())
+    for threshold in (1, 10, 1000):
+        got = attach_group_stats(rows, stats, ["k"], "n", hot_rows=threshold).select("id", "k", "n", "first")
+        assert sorted(tuple(r) for r in got.collect()) == want
