@@ -22,7 +22,6 @@ from billsift.plans import duckdb_rules as R
 from billsift.plans.storage import input_key, output_path
 from billsift.sinks import upserts
 from billsift.sources import tables
-from billsift.sources.files import select_pdf_files
 
 PATH_KEYS = ("path", "file_id")
 DOC_KEYS = ("doc_id", "received_at")
@@ -30,7 +29,12 @@ DOC_KEYS = ("doc_id", "received_at")
 
 def path_lines(files: DataFrame) -> DataFrame:
     """Standard lines of the PDF uploads among ``files``, keyed by path first."""
-    docs = U.pdf_documents(files, PATH_KEYS)
+    return upload_doc_lines(U.pdf_documents(files, PATH_KEYS))
+
+
+def upload_doc_lines(docs: DataFrame) -> DataFrame:
+    """Standard lines of decoded uploads (``path``, ``file_id``, ``text``); unreadable files have
+    NULL text and give none."""
     lines = I.extract_lines(docs, STANDARD, PATH_KEYS)
     return lines.select("path", "line_no", "file_id", *STANDARD.columns)
 
@@ -44,23 +48,33 @@ def doc_lines(texts: DataFrame) -> DataFrame:
 def merge_uploads(spark: SparkSession, base: str, files: DataFrame) -> bool:
     """Merge a batch of uploads: per path, the latest modification_time wins, ties to the larger
     file_id. Only PDF names take part; a winner that is unreadable or has no items leaves its
-    path without lines."""
+    path without lines.
+
+    Files are decoded where they lie, so the winners are picked among document texts and the file
+    bytes are never shuffled.
+    """
+    docs = U.pdf_documents(files, (*PATH_KEYS, "modification_time"))
     return upserts.merge_versions(
         spark,
         base,
-        select_pdf_files(files),
+        docs,
         "path",
         ("modification_time", "file_id"),
-        path_lines,
+        upload_doc_lines,
         path_lines(files.limit(0)),
     )
 
 
 def merge_texts(spark: SparkSession, base: str, texts: DataFrame) -> bool:
     """Merge a batch of invoice texts: per doc_id, the latest received_at wins, then the greatest
-    text (NULL lowest)."""
+    text (NULL lowest).
+
+    Exact copies of a version (redeliveries, possibly a large share of a batch) are collapsed
+    first, by an aggregation that combines them on each partition before anything is shuffled.
+    """
+    versions = texts.dropDuplicates(["doc_id", "received_at", "text"])
     return upserts.merge_versions(
-        spark, base, texts, "doc_id", ("received_at", "text"), doc_lines, doc_lines(texts.limit(0))
+        spark, base, versions, "doc_id", ("received_at", "text"), doc_lines, doc_lines(texts.limit(0))
     )
 
 
