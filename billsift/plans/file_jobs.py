@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsift.functions import fields as H
-from billsift.functions import items as L
 from billsift.functions.text import utc_month
 from billsift.operators import invoices as I
 from billsift.operators import uploads as U
@@ -218,20 +216,8 @@ def duplicate_file_contents_job(spark: SparkSession, tables_dir: str) -> DataFra
     return U.duplicate_contents(_files(spark, tables_dir))
 
 
-def standard_file_lines(files: DataFrame) -> DataFrame:
-    """Standard lines (with dash cleanup) of the PDF uploads among ``files``."""
-    docs = U.pdf_documents(files, FILE_KEYS)
-    return I.extract_lines(docs, STANDARD, FILE_KEYS)
 
 
-def header_fields(text_col: str = "text"):
-    """The 15 standard header columns of a text column."""
-    return [rule.column(F.col(text_col)) for rule in H.STANDARD_HEADERS]
-
-
-def standard_item_count(text_col: str = "text"):
-    return L.STANDARD.count(F.coalesce(F.col(text_col), F.lit("")))
-
 
 # SQL (DuckDB, tables as views under their names) stating what the jobs above return.
 _FILE_RECORDS = f"""WITH {R.FILE_DOCUMENTS},

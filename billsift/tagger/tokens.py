@@ -11,8 +11,6 @@ Every later window (neighbours, the last label before a token) reuses that parti
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,8 +133,3 @@ def vocabulary(features: DataFrame) -> DataFrame:
         .agg(F.count("*").cast("int").alias("n_tokens"))
     )
 
-
-def token_rows(docs: DataFrame, key: str, text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
-    """Tokens of ``docs`` with their feature strings, ready for the tagger."""
-    tokens = tokenize(docs, key, text_col)
-    return context_features(token_features(tokens, key), key)

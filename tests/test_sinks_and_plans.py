@@ -73,3 +73,15 @@ def test_filters_on_documents_reach_the_scan(spark, sf001):
     docs = U.pdf_documents(tables.invoice_files(spark, sf001), ("file_id",))
     plan = docs.where(F.col("file_id") < 100)._jdf.queryExecution().executedPlan().toString()
     assert "LessThan(file_id,100)" in plan.split("PushedFilters:")[1].split("]")[0]
+
+
+def test_consolidate_keeps_every_row(spark, sf001):
+    from collections import Counter
+
+    texts = tables.invoice_texts(spark, sf001)
+    a = I.extract_lines(texts.where("channel = 'email'"), STANDARD)
+    b = I.extract_lines(texts.where("channel <> 'email'"), STANDARD)
+    both = I.consolidate(a, b, a)
+    rows_a = Counter(tuple(r) for r in a.collect())
+    want = rows_a + rows_a + Counter(tuple(r) for r in b.collect())
+    assert Counter(tuple(r) for r in both.collect()) == want
