@@ -10,7 +10,10 @@ from billsift.operators import invoices as I
 from billsift.operators.profiles import STANDARD
 from billsift.sources import tables
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Generated values use capitals without S and N, so no value contains a label word (FSSAI,
+# GSTIN, STD, NO, PAN, TAN, INVOICE): the rules take the leftmost match with no word boundary, so
+# a value such as 00FSSAI0000A0Z0 would rightly be read as an FSSAI number.
+UPPER = "ABCDEFGHIJKLMOPQRTUVWXYZ"
 DIGITS = "0123456789"
 
 
