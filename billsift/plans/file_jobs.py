@@ -197,6 +197,24 @@ def lines_by_upload_month_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return W.write_months(lines, output_path(spark, "lines_by_upload_month"))
 
 
+def recompute_upload_month(spark: SparkSession, tables_dir: str, month: "datetime.date") -> DataFrame:
+    """Rewrite one upload month of the ``lines_by_upload_month`` table, e.g. after late files landed.
+
+    Only uploads whose UTC modification time falls in that month are read (a range filter the
+    Parquet scan evaluates against row-group statistics), and only that month's folder is
+    replaced; every other month is left as it was. Returns the whole table as stored.
+    """
+    import datetime as dt
+
+    lo = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
+    hi = dt.datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
+    files = _files(spark, tables_dir).where(
+        (F.col("modification_time") >= F.lit(lo)) & (F.col("modification_time") < F.lit(hi))
+    )
+    path = output_path(spark, "lines_by_upload_month")
+    return W.write_months(upload_month_lines(files), path, replace_all=False)
+
+
 def upload_month_lines(files: DataFrame) -> DataFrame:
     """Standard lines of PDF uploads with ``upload_month`` (first day of the UTC month)."""
     keys = ("file_id", "path", "upload_month")

@@ -85,3 +85,33 @@ def test_consolidate_keeps_every_row(spark, sf001):
     rows_a = Counter(tuple(r) for r in a.collect())
     want = rows_a + rows_a + Counter(tuple(r) for r in b.collect())
     assert Counter(tuple(r) for r in both.collect()) == want
+
+
+def test_recomputing_one_upload_month_adds_late_files_only_there(spark, sf001, tmp_path):
+    from collections import Counter
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from billsift.plans import file_jobs as FJ
+
+    full = Counter(tuple(r) for r in FJ.lines_by_upload_month_job(spark, sf001).collect())
+    months = sorted({r[0] for r in full})
+    month = months[len(months) // 2]
+    # Made-up late arrivals: the chosen month's uploads with an odd file_id have not landed yet.
+    table = pq.read_table(tables.table_path(sf001, "invoice_files"))
+    in_month = pc.and_(
+        pc.equal(pc.year(table["modification_time"]), month.year),
+        pc.equal(pc.month(table["modification_time"]), month.month),
+    )
+    late = pc.and_(in_month, pc.equal(pc.bit_wise_and(table["file_id"], pa.scalar(1, pa.int64())), 1))
+    early_dir = tmp_path / "early"
+    early_dir.mkdir()
+    pq.write_table(table.filter(pc.invert(late)), early_dir / "invoice_files.parquet")
+
+    early = Counter(tuple(r) for r in FJ.lines_by_upload_month_job(spark, str(early_dir)).collect())
+    assert early != full
+    assert {k: v for k, v in early.items() if k[0] != month} == {k: v for k, v in full.items() if k[0] != month}
+    after = Counter(tuple(r) for r in FJ.recompute_upload_month(spark, sf001, month).collect())
+    assert after == full
