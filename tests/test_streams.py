@@ -141,3 +141,18 @@ def test_upserts_by_doc_ignore_batch_order(spark, sf001, tmp_path):
     b = bag(UJ.upserts.current_lines(spark, backward, empty))
     want = bag(UJ.doc_lines(V.latest_versions(texts)))
     assert a == b == want
+
+
+def test_replayed_micro_batch_replaces_its_earlier_attempt(spark, tmp_path):
+    from billsift.streaming import feeds
+
+    base = str(tmp_path / "batches")
+    schema = "k INT, v STRING"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], schema)
+    feeds.write_batch(first, base, 0)
+    feeds.write_batch(spark.createDataFrame([(3, "c")], schema), base, 1)
+    # Batch 0 runs again after a failure, with the same rows: nothing may be counted twice.
+    feeds.write_batch(first, base, 0)
+    got = sorted(tuple(r) for r in feeds.read_batches(spark, base, first.schema).collect())
+    assert got == [(1, "a"), (2, "b"), (3, "c")]
+    assert feeds.read_batches(spark, str(tmp_path / "none"), first.schema).count() == 0
