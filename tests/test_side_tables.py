@@ -45,3 +45,28 @@ def test_annotations_are_split_and_bad_spans_quarantined(spark, sf001):
     quarantined = spark.read.parquet(f"{base}/quarantined_spans")
     assert bag(quarantined) == bag(spans.where(f"status <> '{A.ALIGNED}'"))
     assert quarantined.where(f"status = '{A.ALIGNED}'").count() == 0
+
+
+def test_per_file_outputs_and_printed_mismatches(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from billsift.operators import invoices as I
+    from billsift.operators import uploads as U
+    from billsift.operators.profiles import PRINTED
+    from billsift.sources.files import select_pdf_files
+
+    compact = FJ.workbook_per_file_compact_job(spark, sf001)
+    names = {r.output_name for r in compact.select("output_name").distinct().collect()}
+    folders = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        output_path(spark, "workbooks_compact")
+    ).select("path").collect()
+    assert names and all(n.endswith("_details.xlsx") or ".pdf" not in n for n in names)
+    assert len({p.path.split("output_name=")[1].split("/")[0] for p in folders}) == len(names)
+
+    FJ.workbook_per_file_printed_job(spark, sf001)
+    issues = spark.read.parquet(output_path(spark, "workbooks_printed", "_issues"))
+    current = U.current_uploads(select_pdf_files(tables.invoice_files(spark, sf001)))
+    records = I.extract_invoices(U.pdf_documents(current, ("file_id", "path")), PRINTED, ("file_id",))
+    want = {r.file_id for r in records.where(F.col("n_hsn") != F.col("n_items")).collect()}
+    assert {r.file_id for r in issues.collect()} == want
+    assert {r.issue for r in issues.collect()} <= {"length_mismatch"}
