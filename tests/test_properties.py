@@ -113,7 +113,7 @@ def test_dash_cleanup_is_idempotent(spark, sf001):
 
 
 @settings(max_examples=2000, deadline=None)
-@given(st.text(alphabet="ab AB\n\t0129.,()x", max_size=60))
+@given(st.text(alphabet="ab AB\n\t\xa00129.,()xé-", max_size=60))
 def test_printed_layout_guard_keeps_the_matches(text):
     import re
 
