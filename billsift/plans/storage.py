@@ -1,7 +1,7 @@
 """Where jobs write their tables and cut lineage.
 
-Outputs go under ``billsift.output.dir`` when the session sets it, else under the session's
-warehouse folder. Reliable checkpoints use the cluster's ``spark.checkpoint.dir``; when a session
+Outputs go under ``spark.billsift.output.dir`` or ``billsift.output.dir`` when the session sets
+one, else under the session's warehouse folder. Reliable checkpoints use the cluster's ``spark.checkpoint.dir``; when a session
 has none, a ``_checkpoints`` folder under the output root is used, which on a cluster is shared
 storage as well.
 """
@@ -13,10 +13,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "billsift.output.dir"
+# The same setting as spark-submit passes it on (it keeps only keys starting with "spark.").
+SUBMIT_OUTPUT_DIR_KEY = "spark.billsift.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:
-    root = spark.conf.get(OUTPUT_DIR_KEY, None)
+    root = spark.conf.get(SUBMIT_OUTPUT_DIR_KEY, None) or spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir") + "/billsift"
     return root.rstrip("/")
