@@ -112,47 +112,55 @@ def combined(keys: np.ndarray, values: np.ndarray | None, how: np.ufunc) -> tupl
     return keys[first], how.reduceat(values[order], first) if len(first) else values
 
 
+def save_arrays(folder: str, number: int, arrays: tuple[np.ndarray, ...]) -> None:
+    """Writes a range's arrays, each to its own file, which appears only when it is whole."""
+    system, path = file_system(folder)
+    system.create_dir(path, recursive=True)
+    for k, array in enumerate(arrays):
+        draft = f"{path}/_{uuid.uuid4().hex}"
+        with system.open_output_stream(draft) as out:
+            out.write(np.ascontiguousarray(array).tobytes())
+        system.move(draft, f"{path}/{number}.{k}")
+
+
+def unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of a range's packed rows, joined, and the values beside them."""
+    sizes = table["size"].to_pylist()
+    keys = [unpack(k.as_py(), n, np.uint64) for k, n in zip(table["keys"], sizes, strict=True)]
+    values = [unpack(v.as_py(), n, kind) for v, n in zip(table["values"], sizes, strict=True) if v.as_py()]
+    return np.concatenate(keys), np.concatenate(values) if values else np.zeros(0, kind)
+
+
 def merge_ranges(
-    rows: DataFrame, folder: str, kind: type, merge: Callable[[list[np.ndarray], list[np.ndarray]], tuple[np.ndarray, ...]]
-) -> list[tuple[int, int]]:
+    rows: DataFrame, folder: str, kind: type, merge: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+) -> list[tuple[int, float]]:
     """Merges each range's packed arrays and writes what ``merge`` returns: keys, then arrays of values.
 
-    Returns the ranges that have a file, with the number of keys in each. A task that runs again
-    writes the same file anew, and a file appears only when it is whole.
+    Returns the ranges that have keys, each with the sum of its first array of values. A task that
+    runs again writes the same files anew.
     """
 
     def write(_key: tuple, table: pa.Table) -> pa.Table:
-        sizes = table["size"].to_pylist()
-        keys = [unpack(k.as_py(), n, np.uint64) for k, n in zip(table["keys"], sizes, strict=True)]
-        values = [unpack(v.as_py(), n, kind) for v, n in zip(table["values"], sizes, strict=True) if v.as_py()]
         number = table["range"][0].as_py()
-        arrays = merge(keys, values)
-        system, path = file_system(folder)
-        system.create_dir(path, recursive=True)
-        for k, array in enumerate(arrays):
-            draft = f"{path}/_{uuid.uuid4().hex}"
-            with system.open_output_stream(draft) as out:
-                out.write(np.ascontiguousarray(array).tobytes())
-            system.move(draft, f"{path}/{number}.{k}")
-        return pa.table({"range": pa.array([number], pa.int32()), "n": pa.array([len(arrays[0])], pa.int64())})
+        arrays = merge(*unpacked(table, kind))
+        save_arrays(folder, number, arrays)
+        total = float(arrays[1].sum()) if len(arrays) > 1 else 0.0
+        return pa.table({"range": pa.array([number], pa.int32()), "n": [len(arrays[0])], "total": [total]})
 
-    found = rows.groupBy("range").applyInArrow(write, "range int, n long").collect()
-    return sorted((r["range"], r["n"]) for r in found if r["n"])
+    found = rows.groupBy("range").applyInArrow(write, "range int, n long, total double").collect()
+    return sorted((r["range"], r["total"]) for r in found if r["n"])
 
 
 class KeyStore:
     """Sorted keys, and arrays of values beside them, that workers map into memory range by range."""
 
-    def __init__(self, folder: str, bits: int, ranges: list[tuple[int, int]], kinds: tuple[type, ...] = ()):
+    def __init__(self, folder: str, bits: int, ranges: list[int], kinds: tuple[type, ...] = ()):
         self.folder, self.bits, self.ranges, self.kinds = folder, bits, ranges, kinds
         self._open: dict[tuple[int, int], np.ndarray] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_open": {}}
 
-    def __len__(self) -> int:
-        return sum(n for _, n in self.ranges)
-
     def _array(self, number: int, column: int) -> np.ndarray:
         if (number, column) not in self._open:
             system, path = file_system(f"{self.folder}/{number}.{column}")
@@ -174,14 +182,14 @@ class KeyStore:
         values = [np.zeros(len(keys), kind) for kind in self.kinds]
         if not self.ranges or not len(keys):
             return found, values
-        numbers = np.array([r for r, _ in self.ranges], np.uint64)
+        numbers = np.array(self.ranges, np.uint64)
         shift = np.uint64(64 - self.bits)
         starts = np.searchsorted(keys, numbers << shift)
         last = (numbers << shift) | np.uint64((1 << (64 - self.bits)) - 1)
-        for (number, size), a, b in zip(self.ranges, starts, np.searchsorted(keys, last, "right"), strict=True):
+        for number, a, b in zip(self.ranges, starts, np.searchsorted(keys, last, "right"), strict=True):
             if a < b:
                 stored = self._array(number, 0)
-                at = np.minimum(np.searchsorted(stored, keys[a:b]), size - 1)
+                at = np.minimum(np.searchsorted(stored, keys[a:b]), len(stored) - 1)
                 found[a:b] = hit = stored[at] == keys[a:b]
                 for k, out in enumerate(values, 1):
                     out[a:b][hit] = self._array(number, k)[at[hit]]
@@ -224,8 +232,9 @@ def repeated_keys(
             distinct, counts = combined(keys, None, np.add)
             yield packed_rows(np.repeat(distinct, np.minimum(counts, 2)), None, bits)
 
-    def merge(keys: list[np.ndarray], _values: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        distinct, counts = combined(np.concatenate(keys), None, np.add)
+    def merge(keys: np.ndarray, _values: np.ndarray) -> tuple[np.ndarray, ...]:
+        distinct, counts = combined(keys, None, np.add)
         return (distinct[counts > 1],)
 
-    return KeyStore(folder, bits, merge_ranges(df.mapInArrow(send, PACKED_SCHEMA), folder, np.uint8, merge))
+    ranges = merge_ranges(df.mapInArrow(send, PACKED_SCHEMA), folder, np.uint8, merge)
+    return KeyStore(folder, bits, [number for number, _ in ranges])

@@ -4,11 +4,12 @@ A passage counts from ``MATCH`` bytes on. Every string of that length has a mini
 hash among its grams, which depends on the string alone. Only strings whose minimiser occurs more
 than once in the corpus can repeat, so only they enter the suffix arrays:
 
-1. count minimisers over all documents and keep the repeated ones;
-2. per shard (some megabytes of such text), sort suffixes by Larsson-Sadakane refinement, take
+1. find exact copies of an earlier text: they go as a whole, and no later step needs them;
+2. count minimisers over the other documents and keep the repeated ones;
+3. per shard (some megabytes of such text), sort suffixes by Larsson-Sadakane refinement, take
    common prefixes by Kasai's rule, and keep each distinct string with its first document; sorted
    runs of all shards are merged by key;
-3. read the documents again and look each candidate string up by binary search: it goes if an
+4. read the documents again and look each candidate string up by binary search: it goes if an
    earlier document has it.
 
 Texts are never shuffled, and a string in a million documents is one row for each shard.
@@ -16,7 +17,8 @@ Texts are never shuffled, and a string in a million documents is one row for eac
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +39,11 @@ from billsift.llm.words import Texts, text_slices, window_hashes
 from billsift.sources.tables import read_table
 
 MATCH = 50
-GRAM = 20
+GRAM = 24
 #: Bytes of candidate text in one suffix array.
 SHARD_BYTES = 2 << 20
+#: Distinct strings that a task gathers from its shards before it sends them.
+SENT_STRINGS = 4_000_000
 #: The place of documents without an id: after all others.
 LAST = np.iinfo(np.int64).max
 
@@ -157,19 +161,38 @@ def _candidates(texts: Texts, repeated: KeyStore, match: int) -> np.ndarray:
     return np.flatnonzero(_within(starts[found], ends[found], len(texts.data)))
 
 
-def _shards(batches: Iterator[pa.RecordBatch], repeated: KeyStore, match: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _text_keys(texts: Texts) -> np.ndarray:
+    """A 64-bit digest of each whole text."""
+    cuts = texts.bounds.tolist()
+    view = memoryview(texts.data)
+    digests = (hashlib.blake2b(view[a:b], digest_size=8).digest() for a, b in zip(cuts, cuts[1:], strict=False))
+    return np.frombuffer(b"".join(digests), np.uint64)
+
+
+def _copies(texts: Texts, ids: np.ndarray, first_texts: KeyStore) -> np.ndarray:
+    """Which texts an earlier document has in full."""
+    found, (first,) = first_texts.find_any(_text_keys(texts))
+    return found & (first < ids)
+
+
+def _shards(
+    batches: Iterator[pa.RecordBatch], repeated: KeyStore, first_texts: KeyStore, match: int
+) -> Iterator[tuple[np.ndarray, ...]]:
     """Candidate text of whole documents, joined: bytes, string starts, and the document of each start."""
     data, starts, owners, size = [], [], [], 0
     for batch in batches:
         ids = batch.column(0).fill_null(LAST).to_numpy()
         for texts in text_slices(batch.column(1)):
             at = _candidates(texts, repeated, match)
+            row = np.searchsorted(texts.bounds, at, "right") - 1
+            copies = _copies(texts, ids[texts.first_row : texts.first_row + len(texts)], first_texts)
+            at, row = at[~copies[row]], row[~copies[row]]
             if not len(at):
                 continue
             own = _covered(at, match, len(texts.data))
             data.append(texts.data[own])
             starts.append(np.cumsum(own)[at] - 1 + size)
-            owners.append(ids[texts.first_row + np.searchsorted(texts.bounds, at, "right") - 1])
+            owners.append(ids[texts.first_row + row])
             size += len(data[-1])
             if size >= SHARD_BYTES:
                 yield np.concatenate(data), np.concatenate(starts), np.concatenate(owners)
@@ -202,30 +225,58 @@ def without_repeats(docs: DataFrame, workspace: Workspace, match: int = MATCH) -
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     bits = range_bits(docs)
 
+    def first_owners(name: str, send: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, ...]]]) -> KeyStore:
+        """The first owner of each key that has several; ``send`` gives keys with their least and last owners."""
+
+        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys, owners in send(batches):
+                distinct, low = combined(keys, owners, np.minimum)
+                high = combined(keys, owners, np.maximum)[1]
+                several = low != high
+                keys, owners = np.r_[distinct, distinct[several]], np.r_[low, high[several]]
+                by = np.argsort(keys, kind="stable")
+                yield packed_rows(keys[by], owners[by], bits)
+
+        def merge(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+            distinct, low = combined(keys, owners, np.minimum)
+            several = low != combined(keys, owners, np.maximum)[1]
+            return distinct[several], low[several]
+
+        folder = workspace.path(name)
+        ranges = merge_ranges(docs.mapInArrow(packed, PACKED_SCHEMA), folder, np.int64, merge)
+        return KeyStore(folder, bits, [number for number, _ in ranges], (np.int64,))
+
+    def texts_with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            keys = [_text_keys(texts) for texts in text_slices(batch.column(1))]
+            if keys:
+                yield np.concatenate(keys), batch.column(0).fill_null(LAST).to_numpy()
+
+    first_texts = first_owners("texts", texts_with_ids)
+
     def minimisers(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for texts in text_slices(batch.column(0)):
-            yield _minimisers(texts, match)[2]
+        ids = batch.column(0).fill_null(LAST).to_numpy()
+        for texts in text_slices(batch.column(1)):
+            starts, _, least = _minimisers(texts, match)
+            copies = _copies(texts, ids[texts.first_row : texts.first_row + len(texts)], first_texts)
+            yield least[~copies[np.searchsorted(texts.bounds, starts, "right") - 1]]
 
-    repeated = repeated_keys(docs.select("text"), minimisers, workspace.path("minimisers"))
+    repeated = repeated_keys(docs, minimisers, workspace.path("minimisers"))
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, repeated, match):
-            keys, low, high = shard_strings(*shard, match)
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        keys, owners = [], []
+        for shard in _shards(batches, repeated, first_texts, match):
+            distinct, low, high = shard_strings(*shard, match)
             several = low != high
-            keys, values = np.r_[keys, keys[several]], np.r_[low, high[several]]
-            by = np.argsort(keys, kind="stable")
-            yield packed_rows(keys[by], values[by], bits)
-
-    def merge(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        joined, owners = np.concatenate(keys), np.concatenate(values)
-        distinct, low = combined(joined, owners, np.minimum)
-        several = low != combined(joined, owners, np.maximum)[1]
-        return distinct[several], low[several]
-
-    folder = workspace.path("strings")
-    first_owner = KeyStore(
-        folder, bits, merge_ranges(docs.mapInArrow(strings, PACKED_SCHEMA), folder, np.int64, merge), (np.int64,)
-    )
+            keys += [distinct, distinct[several]]
+            owners += [low, high[several]]
+            if sum(map(len, keys)) >= SENT_STRINGS:
+                yield np.concatenate(keys), np.concatenate(owners)
+                keys, owners = [], []
+        if keys:
+            yield np.concatenate(keys), np.concatenate(owners)
+
+    first_owner = first_owners("strings", strings)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,6 +287,9 @@ def without_repeats(docs: DataFrame, workspace: Workspace, match: int = MATCH) -
                 (hashes,) = window_hashes(texts.data, match)
                 found, (owner,) = first_owner.find_any(hashes[at]) if len(at) else (np.zeros(0, bool), (own,))
                 gone = _covered(at[found & (owner < own)], match, len(texts.data))
+                copies = _copies(texts, ids[texts.first_row : texts.first_row + len(texts)], first_texts)
+                copies &= np.diff(texts.bounds) >= match
+                gone |= np.repeat(copies, np.diff(texts.bounds))
                 yield _cut_rows(batch.column(0).slice(texts.first_row, len(texts)), texts, gone)
 
     return docs.mapInArrow(cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>")

@@ -35,6 +35,7 @@ def test_matches_brute_force(spark):
     for key in range(20, 60):
         parts = [pick.choice(common) if pick.random() < 0.5 else "".join(pick.choices("abcdef", k=pick.randint(0, 70))) for _ in range(4)]
         rows.append((key, "".join(parts)))
+    rows += [(100 + k, text) for k, (_, text) in enumerate(rows[:25])]
     pick.shuffle(rows)
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, kept string").repartition(5)
     found = without_repeats(docs, Workspace(spark)).collect()
