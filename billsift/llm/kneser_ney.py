@@ -163,7 +163,7 @@ def train(docs: DataFrame, workspace: Workspace) -> BigramModel:
     def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch.column(0).to_pylist():
-                values = followed._array(number, 1)
+                values = followed.array(number, 1)
                 yield pa.record_batch([[len(values)], *([int((values == k).sum())] for k in (1, 2, 3, 4))], [*"nabcd"])
 
     numbers = workspace.spark.createDataFrame([(r,) for r in followed.ranges], "range int")

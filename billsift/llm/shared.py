@@ -161,10 +161,11 @@ class KeyStore:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_open": {}}
 
-    def _array(self, number: int, column: int) -> np.ndarray:
+    def array(self, number: int, column: int, kind: type | None = None) -> np.ndarray:
+        """A range's array: its keys (column 0), or values; ``kind`` for arrays that no key has a value in."""
         if (number, column) not in self._open:
             system, path = file_system(f"{self.folder}/{number}.{column}")
-            kind = (np.uint64, *self.kinds)[column]
+            kind = kind or (np.uint64, *self.kinds)[column]
             if isinstance(system, fs.LocalFileSystem):
                 array = np.memmap(path, kind, "r")
             else:
@@ -188,11 +189,11 @@ class KeyStore:
         last = (numbers << shift) | np.uint64((1 << (64 - self.bits)) - 1)
         for number, a, b in zip(self.ranges, starts, np.searchsorted(keys, last, "right"), strict=True):
             if a < b:
-                stored = self._array(number, 0)
+                stored = self.array(number, 0)
                 at = np.minimum(np.searchsorted(stored, keys[a:b]), len(stored) - 1)
                 found[a:b] = hit = stored[at] == keys[a:b]
                 for k, out in enumerate(values, 1):
-                    out[a:b][hit] = self._array(number, k)[at[hit]]
+                    out[a:b][hit] = self.array(number, k)[at[hit]]
         return found, values
 
     def find_any(self, keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
