@@ -145,6 +145,23 @@ def holds(store: KeyStore, ids: np.ndarray) -> np.ndarray:
     return store.find_any(mixed(ids.view(np.uint64)))[0]
 
 
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``dropped``; texts are not shuffled to find them.
+
+    The ids lie in shared storage for as long as the session's checkpoints do.
+    """
+    store = store_ids(dropped.where("doc_id is not null"), Workspace(docs.sparkSession).path("dropped"))
+    place = docs.columns.index("doc_id")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(place)
+            gone = holds(store, ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(False)
+            yield batch.filter(pa.array(~gone))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def buckets(sets: DataFrame) -> DataFrame:
     """Sets that share a band: ``bucket``, ``set_id``, and how many there are in the bucket.
 

@@ -33,7 +33,7 @@ def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
 #: Bytes between words: blanks and control white space.
 BLANKS = byte_class((0x20, 0x20), (0x09, 0x0D))
 #: Every ASCII byte but digits and letters.
-NOT_ALPHANUMERIC = byte_class((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
+NOT_ALPHANUMERIC = byte_class((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
