@@ -236,7 +236,9 @@ def links(members: DataFrame, store: SetStore) -> DataFrame:
                 held_task, held_ids = held_task[last:], held_ids[last:]
         yield _compared(held_task, held_ids, store)
 
-    return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long").distinct()
+    # A number of its own: the rows are few bytes, but each stands for a set to compare.
+    tasks = 1 << store.index.bits
+    return dealt.repartition(tasks, "task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long").distinct()
 
 
 def _compared(tasks: np.ndarray, ids: np.ndarray, store: SetStore) -> pa.RecordBatch:

@@ -29,7 +29,6 @@ from billsift.llm.shared import (
     PACKED_SCHEMA,
     KeyStore,
     Workspace,
-    combined,
     merge_ranges,
     packed_rows,
     range_bits,
@@ -43,7 +42,7 @@ GRAM = 24
 #: Bytes of candidate text in one suffix array.
 SHARD_BYTES = 2 << 20
 #: Distinct strings that a task gathers from its shards before it sends them.
-SENT_STRINGS = 4_000_000
+SENT_STRINGS = 3_000_000
 #: The place of documents without an id: after all others.
 LAST = np.iinfo(np.int64).max
 
@@ -230,17 +229,16 @@ def without_repeats(docs: DataFrame, workspace: Workspace, match: int = MATCH) -
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for keys, owners in send(batches):
-                distinct, low = combined(keys, owners, np.minimum)
-                high = combined(keys, owners, np.maximum)[1]
-                several = low != high
-                keys, owners = np.r_[distinct, distinct[several]], np.r_[low, high[several]]
-                by = np.argsort(keys, kind="stable")
-                yield packed_rows(keys[by], owners[by], bits)
+                keys, low, high = _owned(keys, owners)
+                times = 1 + (low != high)
+                last = np.cumsum(times) - 1
+                owners = np.repeat(low, times)
+                owners[last] = high
+                yield packed_rows(np.repeat(keys, times), owners, bits)
 
         def merge(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
-            distinct, low = combined(keys, owners, np.minimum)
-            several = low != combined(keys, owners, np.maximum)[1]
-            return distinct[several], low[several]
+            keys, low, high = _owned(keys, owners)
+            return keys[low != high], low[low != high]
 
         folder = workspace.path(name)
         ranges = merge_ranges(docs.mapInArrow(packed, PACKED_SCHEMA), folder, np.int64, merge)
@@ -295,6 +293,14 @@ def without_repeats(docs: DataFrame, workspace: Workspace, match: int = MATCH) -
     return docs.mapInArrow(cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
 
 
+def _owned(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, each with its least and its greatest owner."""
+    order = np.argsort(keys)
+    keys, owners = keys[order], owners[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else order
+    return keys[first], *(how.reduceat(owners, first) if len(first) else owners for how in (np.minimum, np.maximum))
+
+
 def _cut_rows(ids: pa.Array, texts: Texts, gone: np.ndarray) -> pa.RecordBatch:
     bounds = texts.bounds
     edge = np.zeros(len(gone) + 1, bool)
