@@ -15,6 +15,7 @@ import base64
 import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,12 +51,13 @@ def _encoders(folder: str) -> tuple[tiktoken.Encoding, Tokenizer]:
     return fast, Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
 
 
-def token_ids(text: str | None, folder: str) -> np.ndarray:
-    """The text's token ids, then ``END_ID``."""
+def token_ids(text: str | None, folder: str) -> bytes:
+    """The text's token ids, then ``END_ID``, as little-endian 32-bit numbers."""
     fast, full = _encoders(folder)
     text = text or ""
     ids = full.encode(text, add_special_tokens=False).ids if SPECIAL in text else fast.encode_ordinary(text)
-    return np.array([*ids, END_ID], "<u4")
+    ids.append(END_ID)
+    return array("I", ids).tobytes()
 
 
 def _fillings(prices: np.ndarray, left: np.ndarray) -> list[int]:
@@ -174,16 +176,17 @@ def pieces(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE) -> DataFra
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
+        part, seen = TaskContext.get().partitionId(), [0] * (size + 1)
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = token_ids(text.as_py(), tokenizer_dir)
-                first = (len(ids) - 1) % size + 1
-                for piece, start in enumerate([0, *range(first, len(ids), size)]):
-                    own = ids[start : start + size] if piece else ids[:first]
-                    rows.append((key, piece, start, len(own), zlib.crc32(own.tobytes()), part, seen[len(own)]))
-                    seen[len(own)] += 1
+                n = len(ids) // 4
+                cuts = [0, *range((n - 1) % size + 1, n, size), n]
+                for piece, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                    length = end - start
+                    rows.append((key, piece, start, length, zlib.crc32(ids[4 * start : 4 * end]), part, seen[length]))
+                    seen[length] += 1
             columns = list(zip(*rows, strict=True)) or [[]] * 7
             kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [x.split()[0] for x in PIECES.split(", ")])

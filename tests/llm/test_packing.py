@@ -13,7 +13,7 @@ from billsift.llm.shared import Workspace
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [
-    None, "", " ", "don't  stop\n\n now  ", "é" * 3000, "a <|endoftext|> b", "x1 22 ½ ² 三   “quoted”'s", "tab\t\ttab", "word " * 5000,
+    None, "", " ", "don't  stop\n\n now  ", "é" * 3000, "a <|endoftext|> b", "x1 22 ½ ² 三   “quoted”'s", "tab\t\ttab", "word " * 5000, "word" + " word" * 5000,
 ]
 
 
@@ -23,7 +23,15 @@ def reference_ids(text):
 
 @pytest.mark.parametrize("text", TEXTS)
 def test_token_ids(text):
-    assert token_ids(text, FOLDER).tolist() == reference_ids(text)
+    assert np.frombuffer(token_ids(text, FOLDER), "<u4").tolist() == reference_ids(text)
+
+
+def test_token_ids_of_random_texts():
+    pick, full = random.Random(7), Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
+    parts = [" ", " ", " ", "  ", "\n", "\t", "\u00a0", "don't", "'s", "'", "ab", "É", "12", "½", "...", "!", "三", "x"]
+    for _ in range(3000):
+        text = "".join(pick.choices(parts, k=pick.randint(1, 12)))
+        assert np.frombuffer(token_ids(text, FOLDER), "<u4").tolist() == [*full.encode(text, add_special_tokens=False).ids, 2], text
 
 
 def test_pieces_come_back_whole(spark):
