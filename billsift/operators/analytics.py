@@ -44,10 +44,12 @@ def with_line_stats(records: DataFrame) -> DataFrame:
     )
 
 
-def _mode(df: DataFrame, key: str, value: str, name: str, where: Column | None = None) -> DataFrame:
-    """Most frequent ``value`` per ``key``, ties to the smallest value by code points."""
+def _mode(
+    df: DataFrame, key: str, value: str, name: str, where: Column | None = None, n: Column | None = None
+) -> DataFrame:
+    """Most frequent ``value`` per ``key``, ties to the smallest value by code points; ``n`` counts documents."""
     src = df if where is None else df.where(where)
-    counted = src.groupBy(key, value).agg(F.count("*").alias("_n"))
+    counted = src.groupBy(key, value).agg((F.count("*") if n is None else n).alias("_n"))
     return counted.groupBy(key).agg(
         F.min(F.struct((-F.col("_n")).alias("_neg"), F.col(value).alias("_v")))["_v"].alias(name)
     )
@@ -104,7 +106,7 @@ def field_fill_rates(records: DataFrame, fields=STANDARD.header_names) -> DataFr
         "field",
         F.col("n_docs").cast("int").alias("n_docs"),
         F.col("n_filled").cast("int").alias("n_filled"),
-        (F.col("n_filled") / F.col("n_docs")).alias("fill_rate"),
+        F.try_divide("n_filled", "n_docs").alias("fill_rate"),
     )
 
 
@@ -112,8 +114,8 @@ def duplicate_invoice_numbers(records: DataFrame) -> DataFrame:
     """Documents sharing supplier GSTIN, invoice number and date with another document.
 
     ``records`` hold one row per document (current versions), so a group's size is its count. The
-    small table of keys per document is checkpointed once, since the group sizes and the split by
-    group size read it several times and would otherwise extract it again.
+    small table of keys per document is checkpointed once, since the group sizes and the join with
+    them both read it and would otherwise extract it again.
     """
     key = ["gstin_no", "invoice_no", "date_of_invoice"]
     filled = checkpoint(
@@ -126,19 +128,24 @@ def duplicate_invoice_numbers(records: DataFrame) -> DataFrame:
         .agg(F.count("*").cast("int").alias("n_docs"))
         .where(F.col("n_docs") >= 2)
     )
-    return attach_group_stats(filled, groups, key, "n_docs").select("doc_id", *key, "n_docs")
+    return attach_group_stats(filled, groups, key).select("doc_id", *key, "n_docs")
 
 
 def supplier_directory(records: DataFrame) -> DataFrame:
     """Per supplier GSTIN: documents, usual company name and PAN, first and last receipt."""
-    docs = records.where(F.col("gstin_no") != "")
-    base = docs.groupBy("gstin_no").agg(
-        F.count("*").cast("int").alias("n_docs"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"),
+    # The documents are extracted once, into a row for each spelling of a supplier.
+    spellings = checkpoint(
+        records.where(F.col("gstin_no") != "")
+        .groupBy("gstin_no", "company_name", "pan_no")
+        .agg(F.count("*").alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    )
+    base = spellings.groupBy("gstin_no").agg(
+        F.sum("n").cast("int").alias("n_docs"),
+        F.min("first").alias("first_received"),
+        F.max("last").alias("last_received"),
     )
-    names = _mode(docs, "gstin_no", "company_name", "company_name")
-    pans = _mode(docs, "gstin_no", "pan_no", "pan_no", F.col("pan_no") != "")
+    names = _mode(spellings, "gstin_no", "company_name", "company_name", n=F.sum("n"))
+    pans = _mode(spellings, "gstin_no", "pan_no", "pan_no", F.col("pan_no") != "", n=F.sum("n"))
     return (
         base.join(names, "gstin_no", "left")
         .join(pans, "gstin_no", "left")

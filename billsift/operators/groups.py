@@ -1,11 +1,8 @@
 """Attaching per-group statistics back to the rows of each group, safe for very large groups.
 
-A plain join of rows with their group's statistics sends every row of a group to one task, so one
-group holding a third of the rows becomes one task holding a third of the data. Here groups are
-split by size. Groups of at least ``hot_rows`` rows are few: there are at most
-``total rows / hot_rows`` of them, which bounds their table, so it is broadcast and their rows are
-joined where they lie, without a shuffle. All other rows, with the hot keys removed by the same
-broadcast table, take an ordinary shuffle join, where no key holds more than ``hot_rows`` rows.
+The rows come from a checkpoint and meet the statistics in an ordinary join, so Spark sees both
+sizes when it runs: it broadcasts a small table of statistics, and where it shuffles, it splits the
+partition of a group that holds many rows (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
@@ -13,23 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rows of one group above which the group is joined by broadcast instead of by shuffle.
-HOT_ROWS = 100_000
 
-
-def attach_group_stats(
-    rows: DataFrame,
-    stats: DataFrame,
-    keys: Sequence[str],
-    size_col: str,
-    hot_rows: int = HOT_ROWS,
-) -> DataFrame:
-    """Inner join of ``rows`` with ``stats`` (one row per group, its row count in ``size_col``)."""
-    keys = list(keys)
-    hot = stats.where(F.col(size_col) >= hot_rows)
-    cold = stats.where(F.col(size_col) < hot_rows)
-    hot_part = rows.join(F.broadcast(hot), keys)
-    cold_rows = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
-    return hot_part.unionByName(cold_rows.join(cold, keys))
+def attach_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of ``rows`` with ``stats`` (one row per group)."""
+    return rows.join(stats, list(keys))

@@ -26,10 +26,13 @@ def current_uploads(files: DataFrame) -> DataFrame:
     The choice is made on the metadata alone (a partial aggregation, safe for a path with very many
     uploads); the bytes of the winners only are then kept, by a semi-join on ``file_id``.
     """
-    winners = files.groupBy("path").agg(
-        F.max(F.struct("modification_time", "file_id"))["file_id"].alias("file_id")
-    )
-    return files.join(winners.select("file_id"), "file_id", "left_semi")
+    return files.join(current_ids(files), "file_id", "left_semi")
+
+
+def current_ids(files: DataFrame) -> DataFrame:
+    """``file_id`` of the current upload of each path."""
+    latest = F.max(F.struct("modification_time", "file_id"))["file_id"].alias("file_id")
+    return files.groupBy("path").agg(latest).select("file_id")
 
 
 def quarantine_reasons(files: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def duplicate_contents(files: DataFrame) -> DataFrame:
         .agg(F.count("*").cast("int").alias("group_size"), F.min("file_id").alias("first_file_id"))
         .where(F.col("group_size") >= 2)
     )
-    joined = attach_group_stats(keyed, groups, ["_digest", "_len"], "group_size")
+    joined = attach_group_stats(keyed, groups, ["_digest", "_len"])
     return joined.select("file_id", "path", "group_size", "first_file_id")
 
 

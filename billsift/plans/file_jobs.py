@@ -153,7 +153,7 @@ def ocr_field_agreement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "field",
         F.col("n_files").cast("int").alias("n_files"),
         F.col("n_equal").cast("int").alias("n_equal"),
-        (F.col("n_equal") / F.col("n_files")).alias("agreement"),
+        F.try_divide("n_equal", "n_files").alias("agreement"),
     )
 
 
@@ -164,18 +164,19 @@ def _output_name(path_col: str = "path"):
 
 def workbook_per_file_compact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One output per uploaded PDF (latest upload of a path), compact columns."""
-    current = U.current_uploads(select_pdf_files(_files(spark, tables_dir)))
-    docs = U.pdf_documents(current, FILE_KEYS)
-    lines = I.extract_lines(docs, COMPACT, FILE_KEYS)
+    files = _files(spark, tables_dir)
+    # Lines are extracted where the files lie, so that no file bytes are shuffled to find the latest.
+    lines = I.extract_lines(U.pdf_documents(files, FILE_KEYS), COMPACT, FILE_KEYS)
+    lines = lines.join(U.current_ids(select_pdf_files(files)), "file_id", "left_semi")
     named = lines.select(_output_name().alias("output_name"), *lines.columns).drop("path")
     return W.write_per_document(named, output_path(spark, "workbooks_compact"), "output_name")
 
 
 def workbook_per_file_printed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One output per uploaded PDF under the printed layout; length mismatches are reported."""
-    current = U.current_uploads(select_pdf_files(_files(spark, tables_dir)))
-    docs = U.pdf_documents(current, FILE_KEYS)
-    records = checkpoint(I.extract_invoices(docs, PRINTED, FILE_KEYS))
+    files = _files(spark, tables_dir)
+    records = I.extract_invoices(U.pdf_documents(files, FILE_KEYS), PRINTED, FILE_KEYS)
+    records = checkpoint(records.join(U.current_ids(select_pdf_files(files)), "file_id", "left_semi"))
     mismatches = records.where(F.col("n_hsn") != F.col("n_items")).select(
         "file_id", F.lit("length_mismatch").alias("issue"), F.lit(None).cast("string").alias("detail")
     )
@@ -212,7 +213,7 @@ def recompute_upload_month(spark: SparkSession, tables_dir: str, month: "datetim
         (F.col("modification_time") >= F.lit(lo)) & (F.col("modification_time") < F.lit(hi))
     )
     path = output_path(spark, "lines_by_upload_month")
-    return W.write_months(upload_month_lines(files), path, replace_all=False)
+    return W.write_month(upload_month_lines(files), path, month.replace(day=1))
 
 
 def upload_month_lines(files: DataFrame) -> DataFrame:

@@ -64,3 +64,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 def input_key(path: str) -> str:
     """A short folder name standing for an input path, for outputs that accumulate per input."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
+def version_key(spark: SparkSession, path: str) -> str:
+    """As ``input_key``, but a single file that was rewritten gets another name.
+
+    A stream passes over a file that it has read, whatever it holds now; under a new name the new
+    version is read from its start. A folder keeps its name as files land in it.
+    """
+    fs, hadoop_path = _file_system(spark, path)
+    status = fs.getFileStatus(hadoop_path)
+    if status.isDirectory():
+        return input_key(path)
+    return input_key(f"{path.rstrip('/')}:{status.getLen()}:{status.getModificationTime()}")

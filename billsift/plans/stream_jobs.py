@@ -15,7 +15,7 @@ from billsift.operators import uploads as U
 from billsift.operators.issues import extraction_issues
 from billsift.operators.profiles import STANDARD
 from billsift.plans import duckdb_rules as R
-from billsift.plans.storage import exists, input_key, output_path
+from billsift.plans.storage import exists, output_path, version_key
 from billsift.sources import tables
 from billsift.streaming import counts as C
 from billsift.streaming import feeds
@@ -114,25 +114,25 @@ def _schema(spark: SparkSession, ddl: str):
 def stream_file_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newly landed invoice PDFs to standard lines, exactly once across stops and restarts."""
     path = tables.table_path(tables_dir, tables.INVOICE_FILES)
-    return file_lines_stream(spark, path, output_path(spark, "stream_file_lines", input_key(path)))
+    return file_lines_stream(spark, path, output_path(spark, "stream_file_lines", version_key(spark, path)))
 
 
 def stream_text_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice texts to standard lines as they are received, exactly once across restarts."""
     path = tables.table_path(tables_dir, tables.INVOICE_TEXTS)
-    return text_lines_stream(spark, path, output_path(spark, "stream_text_lines", input_key(path)))
+    return text_lines_stream(spark, path, output_path(spark, "stream_text_lines", version_key(spark, path)))
 
 
 def daily_intake_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of invoice texts received per day and channel."""
     path = tables.table_path(tables_dir, tables.INVOICE_TEXTS)
-    return daily_intake(spark, path, output_path(spark, "daily_intake_stream", input_key(path)))
+    return daily_intake(spark, path, output_path(spark, "daily_intake_stream", version_key(spark, path)))
 
 
 def issue_counts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of upload problems per day from the file feed."""
     path = tables.table_path(tables_dir, tables.INVOICE_FILES)
-    return issue_counts(spark, path, output_path(spark, "issue_counts_stream", input_key(path)))
+    return issue_counts(spark, path, output_path(spark, "issue_counts_stream", version_key(spark, path)))
 
 
 # SQL (DuckDB, tables as views under their names) stating what the running counts hold once every

@@ -140,8 +140,8 @@ def tag_invoice_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_and_reload_tagger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the tagger to a folder, load it back, and compare entities on held-out examples."""
-    tagger = R.saved_tagger(spark, _examples_path(tables_dir))
+    """Train a tagger, save it, load it back, and compare both copies' entities on held-out examples."""
+    tagger = M.train(R.training_examples(_examples(spark, tables_dir)))
     path = output_path(spark, "saved_tagger")
     M.save(spark, tagger, path)
     reloaded = M.load(spark, path)

@@ -2,8 +2,7 @@
 
 Files in the upload log carry their pages as UTF-8 JSON: an array of ``{"text": ..., "scan": ...}``
 objects, where ``text`` is the page's text layer and ``scan`` what recognition of the page image
-reads. That format is decoded inside the JVM (``try_parse_json`` into a variant, then a typed
-``try_variant_get``), so decoding needs neither Python workers nor a shuffle, and the page array
+reads. That format is decoded inside the JVM (``from_json``), so decoding needs neither Python workers nor a shuffle, and the page array
 stays on the file's row: joining pages into a document is an array expression, not a group-by.
 
 Real PDFs need a PDF library and an OCR engine. ``decode_with`` and ``recognise_with`` run any
@@ -30,9 +29,16 @@ NOT_PAGES = "content is not a JSON array of page objects"
 
 
 def page_array(content: Column) -> Column:
-    """The pages of a stand-in file, or NULL when the content does not decode."""
+    """The pages of a stand-in file, or NULL when the content is not one JSON array of objects.
+
+    Pages of any length are read. The field after the pages shows that nothing followed the array,
+    and the length of an array around the content that the content is a single value.
+    """
     s = content.cast("string")
-    return F.try_variant_get(F.try_parse_json(s), "$", PAGE_TYPE)
+    wrapped = F.concat(F.lit('{"pages":'), s, F.lit(',"end":1}'))
+    parsed = F.from_json(wrapped, f"pages {PAGE_TYPE}, end int", {"maxStringLen": str(2**31 - 1)})
+    single = F.json_array_length(F.concat(F.lit("["), s, F.lit("]"))) == 1
+    return F.when((parsed["end"] == 1) & single, parsed["pages"])
 
 
 def decode_error(content: Column, pages: Column) -> Column:
@@ -163,7 +169,7 @@ def _apply_python(
                     errors.append(None)
                 except Exception as exc:
                     texts.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             out = batch[list(keys)].copy()
             out["texts"] = texts
             out["error"] = errors

@@ -10,13 +10,16 @@ same model.
 from __future__ import annotations
 
 import hashlib
+import inspect
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsift.plans.storage import output_path
+from billsift.tagger import annotations as A
 from billsift.tagger import model as M
+from billsift.tagger import tokens as TK
 
 
 def fingerprint(spark: SparkSession, path: str, **settings) -> str:
@@ -33,7 +36,13 @@ def fingerprint(spark: SparkSession, path: str, **settings) -> str:
 
 
 def model_dir(spark: SparkSession, examples_path: str) -> str:
-    settings = dict(features=M.NUM_FEATURES, passes=M.MAX_ITER)
+    settings = dict(
+        features=M.NUM_FEATURES,
+        passes=M.MAX_ITER,
+        tolerance=M.TOLERANCE,
+        regularisation=M.REG_PARAM,
+        rules="".join(map(inspect.getsource, (TK, A, M.holdout))),  # tokens, features, tags, held-out examples
+    )
     return output_path(spark, "taggers", fingerprint(spark, examples_path, **settings))
 
 

@@ -150,6 +150,31 @@ def test_group_stats_reach_hot_and_cold_groups_alike(spark):
     rows = spark.createDataFrame([(i, "hot" if i < 50 else f"k{i % 7}") for i in range(80)], "id INT, k STRING")
     stats = rows.groupBy("k").agg(F.count("*").alias("n"), F.min("id").alias("first"))
     want = sorted(tuple(r) for r in rows.join(stats, "k").select("id", "k", "n", "first").collect())
-    for threshold in (1, 10, 1000):
-        got = attach_group_stats(rows, stats, ["k"], "n", hot_rows=threshold).select("id", "k", "n", "first")
-        assert sorted(tuple(r) for r in got.collect()) == want
+    got = attach_group_stats(rows, stats, ["k"]).select("id", "k", "n", "first")
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_files_of_any_size_are_read_and_other_content_is_not(spark):
+    long_page, page = "x" * 21_000_000, '{"text":"a"}'
+    contents = {
+        "long page": json.dumps([{"text": long_page}]), "no pages": "[]", "repeated key": '[{"text":"a","text":"b"}]',
+        "trailing text": f"[{page}] x]", "two arrays": f"[{page}],[{page}]", "second field": f'[{page}],"q":[1]',
+        "numbers": "[1, 2]", "object": page, "null page": "[null]",
+    }
+    rows = [(name, text.encode()) for name, text in contents.items()]
+    decoded = P.with_pages(spark.createDataFrame(rows, "name STRING, content BINARY"))
+    found = {r["name"]: (r.error is None, r.n) for r in P.documents(decoded, ["name"]).selectExpr("name", "error", "length(text) n").collect()}
+    assert {name for name, (readable, _) in found.items() if readable} == {"long page", "no pages", "repeated key"}
+    assert found["long page"][1] == len(long_page)
+
+
+def test_workbooks_shuffle_no_file_bytes(spark, sf001):
+    from billsift.operators import invoices as I
+    from billsift.operators.profiles import COMPACT
+
+    files = tables.invoice_files(spark, sf001)
+    lines = I.extract_lines(U.pdf_documents(files, ["file_id", "path"]), COMPACT, ["file_id", "path"])
+    current = lines.join(U.current_ids(select_pdf_files(files)).hint("merge"), "file_id", "left_semi")
+    plan = current._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("LeftSemi") :].splitlines()[1]
+    assert "content" not in below

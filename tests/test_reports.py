@@ -262,3 +262,10 @@ def test_approx_buyers_and_quantiles(spark, sf01, current_docs):
         for q, v in ((0.5, got[h].p50), (0.9, got[h].p90)):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks)
+
+
+def test_no_documents_give_no_ratio(spark, sf001):
+    from billsift.operators import analytics
+
+    none = R.current_records(spark, sf001).where("false")
+    assert {(r.n_docs, r.fill_rate) for r in analytics.field_fill_rates(none).collect()} == {(0, None)}

@@ -43,6 +43,14 @@ def test_month_rewrite_replaces_only_that_month(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == [(jan, 1), (jan, 3), (feb, 2)]
 
 
+def test_a_month_without_lines_loses_its_old_ones(spark, tmp_path):
+    jan, feb = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+    df = spark.createDataFrame([(jan, 1), (feb, 2)], "upload_month DATE, file_id BIGINT")
+    path = str(tmp_path / "m")
+    W.write_months(df, path)
+    assert [tuple(r) for r in W.write_month(df.where("false"), path, jan).collect()] == [(feb, 2)]
+
+
 def test_text_to_lines_plan_has_no_shuffle_and_no_python(spark, sf001):
     texts = tables.invoice_texts(spark, sf001)
     lines = I.extract_lines(texts, STANDARD, ("doc_id",))

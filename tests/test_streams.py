@@ -156,3 +156,12 @@ def test_replayed_micro_batch_replaces_its_earlier_attempt(spark, tmp_path):
     got = sorted(tuple(r) for r in feeds.read_batches(spark, base, first.schema).collect())
     assert got == [(1, "a"), (2, "b"), (3, "c")]
     assert feeds.read_batches(spark, str(tmp_path / "none"), first.schema).count() == 0
+
+
+def test_a_rewritten_file_is_read_anew(spark, sf001, tmp_path):
+    table = pq.read_table(f"{sf001}/invoice_texts.parquet")
+    for rows in (table.num_rows // 2, table.num_rows):
+        pq.write_table(table.slice(0, rows), tmp_path / "invoice_texts.parquet")
+        texts = tables.invoice_texts(spark, str(tmp_path))
+        want = bag(I.extract_lines(texts, STANDARD, ("doc_id", "received_at")))
+        assert bag(S.stream_text_lines_job(spark, str(tmp_path))) == want

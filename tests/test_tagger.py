@@ -171,3 +171,9 @@ def test_confusion_counts_every_usable_heldout_token(spark, sf001):
     assert sum(r.n_tokens for r in rows) == usable.where("tag IS NOT NULL").count()
     correct = sum(r.n_tokens for r in rows if r.gold_tag == r.predicted_tag)
     assert correct / sum(r.n_tokens for r in rows) > 0.9
+
+
+def test_training_ends_by_tolerance_or_at_the_last_pass(spark):
+    rows = [([f"w{k % 7}", f"x{k % 3}"], "BO"[k % 7 % 2]) for k in range(60)]
+    history = M.fit(spark.createDataFrame(rows, "feats array<string>, tag string"), num_features=64).history
+    assert len(history) == M.MAX_ITER or abs(history[-2] - history[-1]) <= M.TOLERANCE * max(1, history[-2])

@@ -9,10 +9,18 @@ import brute
 from billsift.plans import report_jobs as RJ
 from billsift.plans import tagger_jobs as J
 from billsift.sources import tables
+from billsift.tagger import model
 from billsift.tagger import annotations as A
 from billsift.tagger import tokens as TK
 
 
+@pytest.fixture(autouse=True)
+def few_passes(monkeypatch):
+    """These tests follow the jobs from end to end; a dozen passes train a tagger that is good enough for that."""
+    monkeypatch.setattr(model, "MAX_ITER", 12)
+
+
+
 def check_entities(spark, entities, texts, key, flatten):
     """Every entity is a slice of its (flattened) text on token boundaries; no two overlap."""
     by_doc = {r[0]: r[1] for r in texts.select(key, "text").collect() if r[1] is not None}
