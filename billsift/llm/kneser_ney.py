@@ -22,6 +22,7 @@ from billsift.llm.shared import (
     KeyStore,
     Workspace,
     combined,
+    gathered,
     merge_ranges,
     packed_rows,
     range_bits,
@@ -33,7 +34,8 @@ from billsift.sources.tables import read_table
 
 #: Stand for the start of a text (a context only) and its end (a token).
 BEGIN, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-SLICE = 4 << 20
+#: Bytes of text scored at a time, and tokens that a task counts before it sends their counts.
+SLICE, COUNTED_TOKENS = 2 << 20, 2_000_000
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -110,10 +112,10 @@ def train(docs: DataFrame, workspace: Workspace) -> BigramModel:
     bits = range_bits(docs)
 
     def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch.column(0), 4 * SLICE):
-                keys, counts = combined(tokens_of(texts)[0], None, np.add)
-                yield packed_rows(keys, counts.astype(np.int64), bits)
+        slices = (texts for batch in batches for texts in text_slices(batch.column(0)))
+        for tokens in gathered((tokens_of(texts)[0] for texts in slices), COUNTED_TOKENS):
+            keys, counts = combined(tokens, None, np.add)
+            yield packed_rows(keys, counts.astype(np.int64), bits)
 
     def add(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         return combined(keys, counts, np.add)
@@ -125,14 +127,14 @@ def train(docs: DataFrame, workspace: Workspace) -> BigramModel:
     words, n_tokens = save("words", docs.mapInArrow(send_words, PACKED_SCHEMA))
 
     def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch.column(0), 4 * SLICE):
-                tokens, before, _ = tokens_of(texts)
-                before, tokens, counts = distinct_pairs(before, tokens, np.ones(len(tokens), np.int64))
-                rows = packed_rows(before, counts, bits)
-                ends = np.cumsum(rows["size"].to_numpy())
-                second = [pa.compress(tokens[b - n : b].tobytes(), "zstd", asbytes=True) for b, n in zip(ends, rows["size"].to_pylist(), strict=True)]
-                yield rows.append_column("seconds", pa.array(second, pa.binary()))
+        slices = (texts for batch in batches for texts in text_slices(batch.column(0)))
+        for both in gathered((np.stack(tokens_of(texts)[:2], 1) for texts in slices), COUNTED_TOKENS):
+            before, tokens, counts = distinct_pairs(both[:, 1], both[:, 0], np.ones(len(both), np.int64))
+            rows = packed_rows(before, counts, bits)
+            sizes = rows["size"].to_pylist()
+            parts = zip(np.cumsum(sizes), sizes, strict=True)
+            second = [pa.compress(tokens[end - n : end].tobytes(), "zstd", asbytes=True) for end, n in parts]
+            yield rows.append_column("seconds", pa.array(second, pa.binary()))
 
     pairs_folder, contexts_folder = workspace.path("pairs"), workspace.path("contexts")
 
