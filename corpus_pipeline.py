@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsift.llm import decontaminate, language, minhash, packing, secrets
@@ -16,15 +16,32 @@ from billsift.llm.shared import Workspace
 from billsift.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The texts, and all other columns in one, so that none has the name of a column to be added."""
+    return docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("document"))
+
+
+def _restored(found: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns that were set aside, some of them with new values."""
+    old = {c: F.col("document").getField(c) for c in columns if c != "text"}
+    values = {"text": F.col("text")} | old | changed
+    return found.select(*(values[c].alias(c) for c in columns))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no language (no letters, or no text) and sets ``lang`` to the one found."""
-    found = language.with_languages(docs, language.learn_languages(docs))
-    found = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Drops documents in no language (no letters, or no text) and sets ``lang`` to the one found.
+
+    If no document has a language to learn from, all are dropped.
+    """
+    found = language.with_languages(_set_aside(docs), language.learn_languages(docs))
+    return _restored(found.where(F.col("lang_pred") != language.UNKNOWN), docs.columns, lang=F.col("lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document of least id from each group of near duplicates."""
+    """Keeps the document of least id from each group of near duplicates.
+
+    Documents are known by their ids: rows that share one stay or go together, and rows without one stay.
+    """
     workspace = Workspace(spark)
     classes = minhash.near_duplicates(docs, workspace)
     dropped = workspace.finish(classes.where("doc_id != component_id").select("doc_id"))
@@ -41,8 +58,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces every secret in the texts by a mark; all documents stay."""
-    found = secrets.with_secrets(docs).withColumn("text", secrets.masked(F.col("text"), F.col("secrets")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = secrets.with_secrets(_set_aside(docs))
+    found = found.withColumn("text", secrets.masked(F.col("text"), F.col("secrets")))
+    return _restored(found, docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
