@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import brute
+from standard_lines import lines_by_text
 from billsift.plans import report_jobs as R
 from billsift.sources import tables
 
@@ -28,11 +29,16 @@ def current(feed):
 
 
 @pytest.fixture(scope="module")
-def current_docs(current):
+def lines(spark, sf01):
+    return lines_by_text(tables.invoice_texts(spark, sf01))
+
+
+@pytest.fixture(scope="module")
+def current_docs(current, lines):
     out = {}
     for d, r in current.items():
         text = r["text"] or ""
-        out[d] = dict(row=r, headers=brute.header_values(text), lines=brute.lines(text))
+        out[d] = dict(row=r, headers=brute.header_values(text), lines=lines[r["text"]])
     return out
 
 
@@ -181,12 +187,12 @@ def test_layout_comparison(spark, sf01, current_docs):
         assert (got[d].n_standard, got[d].n_printed, got[d].best) == (ns, np_, best)
 
 
-def test_issues_by_sender(spark, sf01, feed):
+def test_issues_by_sender(spark, sf01, feed, lines):
     rows = defaultdict(int)
     docs = defaultdict(set)
     for r in feed:
         key = r["sender"].strip().lower() if r["sender"] is not None else None
-        for issue, _ in brute.issues(r["text"]):
+        for issue, _ in brute.issues(r["text"], [x["amount"] for x in lines[r["text"]]]):
             rows[(key, issue)] += 1
             docs[(key, issue)].add(r["doc_id"])
     got = {(r.sender_key, r.issue): (r.n_rows, r.n_docs) for r in R.issues_by_sender_job(spark, sf01).collect()}

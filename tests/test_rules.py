@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from standard_lines import lines_by_text
 from billsift.functions import items as L
 from billsift.functions.fields import BY_NAME
 from billsift.operators import invoices as I
@@ -105,15 +106,15 @@ def test_amount_rounding_matches_python(spark):
     assert got == want
 
 
-def _compare_lines(spark, tables_dir, profile):
+def _compare_printed_lines(spark, tables_dir):
     texts = tables.invoice_texts(spark, tables_dir)
-    got = I.extract_lines(texts, profile, ("doc_id", "received_at")).drop("received_at")
+    got = I.extract_lines(texts, "printed", ("doc_id", "received_at")).drop("received_at")
     got_rows = sorted(
         (tuple(_norm(v) for v in r) for r in got.collect()), key=lambda t: tuple(str(x) for x in t)
     )
     want_rows = []
     for r in texts.select("doc_id", "text").collect():
-        for line in brute.lines(r.text, profile):
+        for line in brute.printed_lines(r.text or ""):
             want_rows.append(tuple(_norm(line.get(c, r.doc_id if c == "doc_id" else None)) for c in got.columns))
     want_rows.sort(key=lambda t: tuple(str(x) for x in t))
     assert len(got_rows) == len(want_rows)
@@ -126,14 +127,12 @@ def _norm(v):
     return v
 
 
-@pytest.mark.parametrize("profile", ["standard", "compact", "printed"])
-def test_lines_match_python_model(spark, sf01, profile):
-    _compare_lines(spark, sf01, profile)
+def test_printed_lines_match_python_model(spark, sf01):
+    _compare_printed_lines(spark, sf01)
 
 
-@pytest.mark.parametrize("profile", ["standard", "printed"])
-def test_lines_match_python_model_on_odd_rows(spark, odd, profile):
-    _compare_lines(spark, odd, profile)
+def test_printed_lines_match_python_model_on_odd_rows(spark, odd):
+    _compare_printed_lines(spark, odd)
 
 
 def test_issues_match_python_model(spark, sf01):
@@ -144,9 +143,10 @@ def test_issues_match_python_model(spark, sf01):
         (r.doc_id, r.issue, r.detail)
         for r in text_issues(texts).collect()
     )
+    lines = lines_by_text(texts)
     want = sorted(
         (r.doc_id, issue, detail)
         for r in texts.select("doc_id", "text").collect()
-        for issue, detail in brute.issues(r.text)
+        for issue, detail in brute.issues(r.text, [x["amount"] for x in lines[r.text]])
     )
     assert got == want

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 import brute
+from standard_lines import lines_by_text
 from billsift.plans import report_jobs as RJ
 from billsift.plans import tagger_jobs as J
 from billsift.sources import tables
@@ -89,8 +90,9 @@ def test_save_and_reload_agree(spark, sf001):
 def test_rules_vs_tagger_agreement(spark, sf001):
     rows = {r.label: r for r in J.rules_vs_tagger_agreement_job(spark, sf001).collect()}
     assert set(rows) == set(A.LABELS)
-    docs = [brute.header_values(r.text or "") | {"_lines": brute.lines(r.text or "")}
-            for r in RJ.current_texts(spark, sf001).collect()]
+    texts = RJ.current_texts(spark, sf001)
+    lines = lines_by_text(texts)
+    docs = [brute.header_values(r.text or "") | {"_lines": lines[r.text]} for r in texts.collect()]
     for label, r in rows.items():
         col = label.lower()
         if col in docs[0]:
