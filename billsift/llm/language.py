@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from billsift.llm.kneser_ney import held_out
-from billsift.llm.words import Texts, byte_class, text_slices, words_of
+from billsift.llm.words import SMALL_SLICE_BYTES, Texts, byte_class, text_slices, words_of
 from billsift.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -103,7 +103,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
         for batch in batches:
             languages = batch.column(1).dictionary_encode()
             names, number = languages.dictionary.to_pylist(), languages.indices.to_numpy()
-            for texts in text_slices(batch.column(0)):
+            for texts in text_slices(batch.column(0), SMALL_SLICE_BYTES):
                 grams, firsts = _trigrams(texts)
                 counts = words_of(texts, NOT_LETTERS).counts
                 word_language = np.repeat(number[texts.first_row : texts.first_row + len(texts)], counts)
@@ -140,7 +140,7 @@ def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            for texts in text_slices(batch.column(place).cast(pa.string())):
+            for texts in text_slices(batch.column(place).cast(pa.string()), SMALL_SLICE_BYTES):
                 mixture, known = model.mixtures(texts)
                 language = np.where(known, mixture.argmax(1), len(model.languages))
                 own = batch.slice(texts.first_row, len(texts))

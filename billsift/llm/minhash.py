@@ -28,7 +28,7 @@ from billsift.llm.shared import (
     range_bits,
     save_arrays,
 )
-from billsift.llm.words import BLANKS, mixed, ngrams_by_text, text_slices, words_of
+from billsift.llm.words import BLANKS, SMALL_SLICE_BYTES, mixed, ngrams_by_text, text_slices, words_of
 from billsift.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -272,7 +272,7 @@ def document_sets(batches: Iterator[pa.RecordBatch], wanted: KeyStore | None = N
     for batch in batches:
         if wanted is not None:
             batch = batch.filter(pa.array(holds(wanted, batch.column(0).fill_null(0).to_numpy())))
-        for texts in text_slices(batch.column(1)):
+        for texts in text_slices(batch.column(1), SMALL_SLICE_BYTES):
             shingles, cuts = distinct_sets(*ngrams_by_text(words_of(texts, BLANKS), SHINGLE_WORDS), len(texts))
             digests = set_digests(shingles, cuts)
             full = np.diff(cuts) > 0

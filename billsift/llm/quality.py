@@ -23,7 +23,7 @@ WORD_BITS = 16
 #: Steps that a statistic is divided into; each step is a feature of its own.
 LEVELS = 24
 RANK = 6
-#: Labelled texts that are fitted at most, and of each the distinct words that are kept for it.
+#: Labelled texts that are fitted at most.
 SAMPLE_ROWS = 12_000
 PASSES = 12
 THRESHOLD = 0.3

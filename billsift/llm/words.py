@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+#: For work that takes a hundred bytes and more for each byte of text.
+SMALL_SLICE_BYTES = 1 << 18
 
 _random = np.random.default_rng(20240401)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
