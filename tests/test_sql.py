@@ -73,3 +73,13 @@ def test_job_matches_sql(spark, sf01, duck, case):
     want = Counter(tuple(norm(v) for v in r) for r in rel.fetchall())
     assert sum(got.values()) == sum(want.values())
     assert got == want
+
+
+@pytest.mark.parametrize("case", ["standard_text_lines", "compact_text_lines", "text_issues"])
+def test_job_matches_sql_on_odd_rows(spark, odd, case):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW invoice_texts AS SELECT * FROM read_parquet('{odd}/invoice_texts.parquet')")
+    job, sql = CASES[case]
+    got = Counter(tuple(norm(v) for v in r) for r in job(spark, odd).collect())
+    assert got == Counter(tuple(norm(v) for v in r) for r in con.execute(sql).fetchall())
