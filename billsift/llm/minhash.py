@@ -94,7 +94,7 @@ class SetStore:
 
     def get(self, ids: np.ndarray) -> list[np.ndarray]:
         """The set of each id."""
-        keys = mixed(ids.view(np.uint64))
+        keys = ids.view(np.uint64)
         _, (start, size) = self.index.find_any(keys)
         numbers = (keys >> np.uint64(64 - self.index.bits)).tolist()
         return [
@@ -104,24 +104,18 @@ class SetStore:
 
 
 def store_sets(sets: DataFrame, folder: str, bits: int) -> SetStore:
-    """Stores rows of ``set_id`` and ``shingles`` (sorted, as bytes); repeated ids count once."""
+    """Stores rows of ``set_id`` (a digest) and ``shingles`` (sorted, as bytes); repeated ids count once."""
 
     def write(_key: tuple, table: pa.Table) -> pa.Table:
-        ids = table["set_id"].to_numpy()
-        keys = mixed(ids.view(np.uint64))
-        _, first = np.unique(keys, return_index=True)
+        keys, first = np.unique(table["set_id"].to_numpy().view(np.uint64), return_index=True)
         data = [np.frombuffer(table["shingles"][int(i)].as_py(), np.uint64) for i in first]
         sizes = np.array([len(x) for x in data], np.int64)
         number = table["range"][0].as_py()
-        save_arrays(folder, number, (keys[first], np.cumsum(sizes) - sizes, sizes, np.concatenate(data)))
+        save_arrays(folder, number, (keys, np.cumsum(sizes) - sizes, sizes, np.concatenate(data)))
         return pa.table({"range": pa.array([number], pa.int32())})
 
-    def with_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = mixed(batch.column(0).to_numpy().view(np.uint64))
-            yield batch.append_column("range", pa.array((keys >> np.uint64(64 - bits)).astype(np.int32)))
-
-    rows = sets.select("set_id", "shingles").mapInArrow(with_range, "set_id long, shingles binary, range int")
+    # Found by Spark: with a second Python operator in the stage, each task would hold two workers.
+    rows = sets.select("set_id", "shingles", F.shiftrightunsigned("set_id", 64 - bits).cast("int").alias("range"))
     ranges = rows.groupBy("range").applyInArrow(write, "range int").collect()
     return SetStore(folder, bits, sorted(r["range"] for r in ranges))
 
