@@ -9,7 +9,9 @@ storage as well.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "billsift.output.dir"
@@ -61,6 +63,38 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def numbered_files(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers that name files in ``folder``, in order; none if there is no such folder."""
+    fs, hadoop_path = _file_system(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+    return sorted(int(name) for name in names if name.isdigit())
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Creates a small file with its whole content at once; False if another writer has created it.
+
+    The file is moved into place without overwriting, as Spark's streaming checkpoints are, which
+    HDFS does in one step.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder, name = path.rsplit("/", 1)
+    fs, draft = _file_system(spark, f"{folder}/_{name}-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path))
+    draft = fs.makeQualified(draft)
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(draft, target, no_options)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+            raise
+        return False
+    return True
+
+
 def input_key(path: str) -> str:
     """A short folder name standing for an input path, for outputs that accumulate per input."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]

@@ -1,10 +1,11 @@
 """A line table kept current per key: each batch of new versions replaces the lines of the keys it
 changes, and only those.
 
-The table is stored as numbered snapshots: ``v=<n>/versions`` (the current version of every key
-seen) and ``v=<n>/lines``. Merging a batch reads snapshot ``n`` and writes snapshot ``n + 1`` beside
-it, then appends ``n + 1`` to a small commit log; readers take the highest committed snapshot, so a
-merge that dies half way leaves the table as it was. Snapshots already written are left in place.
+The table is stored as snapshots, each in a folder of its own: ``versions`` (the current version of
+every key seen) and ``lines``. A merge reads the latest snapshot, writes the next one beside it and
+then claims the next number in a small commit log; readers take the highest number, so a merge that
+dies half way leaves the table as it was. If another merge has claimed the number meanwhile, the
+batch is merged again, into that merge's snapshot, so neither is lost. Older snapshots stay in place.
 
 Which version of a key is current is decided by a maximum over ordering columns. The stored
 version wins ties, so a late upload that is older than, or equal to, the current one changes
@@ -13,30 +14,31 @@ nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsift.plans.storage import exists
+from billsift.plans.storage import create_once, numbered_files
 
-LOG = "_commits"
+LOG = "_log"
 
 
-def committed_version(spark: SparkSession, base: str) -> int | None:
-    """Number of the latest committed snapshot under ``base``, None before the first merge."""
-    if not exists(spark, f"{base}/{LOG}"):
-        return None
-    row = spark.read.parquet(f"{base}/{LOG}").agg(F.max("version").alias("v")).first()
-    return None if row is None or row.v is None else int(row.v)
+def latest_snapshot(spark: SparkSession, base: str) -> tuple[int, str | None]:
+    """Number and folder of the latest committed snapshot under ``base``; 0 and None before the first merge."""
+    numbers = numbered_files(spark, f"{base}/{LOG}")
+    if not numbers:
+        return 0, None
+    return numbers[-1], f"{base}/{spark.read.text(f'{base}/{LOG}/{numbers[-1]}').first().value}"
 
 
 def current_lines(spark: SparkSession, base: str, empty: DataFrame) -> DataFrame:
     """The lines of the latest committed snapshot; ``empty`` (its schema) before the first merge."""
-    version = committed_version(spark, base)
-    if version is None:
+    _, snapshot = latest_snapshot(spark, base)
+    if snapshot is None:
         return empty.limit(0)
-    return spark.read.schema(empty.schema).parquet(f"{base}/v={version}/lines")
+    return spark.read.schema(empty.schema).parquet(f"{snapshot}/lines")
 
 
 def merge_versions(
@@ -55,28 +57,46 @@ def merge_versions(
     into their lines (it receives every column of ``batch_versions``); a winner without lines
     removes the key's earlier lines.
     """
-    version = committed_version(spark, base)
+    while True:
+        number, snapshot = latest_snapshot(spark, base)
+        name = f"snapshot-{uuid.uuid4().hex}"
+        if not _write_merged(spark, snapshot, f"{base}/{name}", batch_versions, key, order, lines_of, empty_lines):
+            return False
+        if create_once(spark, f"{base}/{LOG}/{number + 1}", name):
+            return True
+
+
+def _write_merged(
+    spark: SparkSession,
+    snapshot: str | None,
+    target: str,
+    batch_versions: DataFrame,
+    key: str,
+    order: Sequence[str],
+    lines_of: Callable[[DataFrame], DataFrame],
+    empty_lines: DataFrame,
+) -> bool:
+    """Writes the snapshot that the batch makes of an earlier one; False when no key changed."""
     cols = [key, *order]
     candidates = batch_versions.groupBy(key).agg(
         F.max(F.struct(*order, F.lit(0).alias("_stored"))).alias("_v")
     )
-    if version is None:
+    if snapshot is None:
         stored = spark.createDataFrame([], candidates.schema)
         old_lines = empty_lines.limit(0)
     else:
-        stored = spark.read.parquet(f"{base}/v={version}/versions").select(
+        stored = spark.read.parquet(f"{snapshot}/versions").select(
             key, F.struct(*order, F.lit(1).alias("_stored")).alias("_v")
         )
-        old_lines = spark.read.schema(empty_lines.schema).parquet(f"{base}/v={version}/lines")
+        old_lines = spark.read.schema(empty_lines.schema).parquet(f"{snapshot}/lines")
     merged = candidates.unionByName(stored).groupBy(key).agg(F.max("_v").alias("_v"))
-    nxt = 0 if version is None else version + 1
     # The new versions are written first, flagged where the batch won; the changed keys are then
     # read back from that snapshot instead of being computed a second time.
     merged.select(
         key, *[F.col(f"_v.{c}").alias(c) for c in order], (F.col("_v._stored") == 0).alias("changed")
-    ).write.mode("overwrite").parquet(f"{base}/v={nxt}/versions")
+    ).write.parquet(f"{target}/versions")
     changed = (
-        spark.read.parquet(f"{base}/v={nxt}/versions").where(F.col("changed")).select(*cols)
+        spark.read.parquet(f"{target}/versions").where(F.col("changed")).select(*cols)
     )
     if changed.isEmpty():
         return False
@@ -87,6 +107,5 @@ def merge_versions(
     new_lines = old_lines.join(changed.select(key), key, "left_anti").unionByName(
         lines_of(winners).select(*empty_lines.columns)
     )
-    new_lines.write.mode("overwrite").parquet(f"{base}/v={nxt}/lines")
-    spark.createDataFrame([(nxt,)], "version INT").write.mode("append").parquet(f"{base}/{LOG}")
+    new_lines.write.parquet(f"{target}/lines")
     return True

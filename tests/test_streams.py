@@ -165,3 +165,21 @@ def test_a_rewritten_file_is_read_anew(spark, sf001, tmp_path):
         texts = tables.invoice_texts(spark, str(tmp_path))
         want = bag(I.extract_lines(texts, STANDARD, ("doc_id", "received_at")))
         assert bag(S.stream_text_lines_job(spark, str(tmp_path))) == want
+
+
+def test_a_merge_that_another_overtakes_keeps_both_batches(spark, tmp_path):
+    base, schema = str(tmp_path / "lines"), "k string, t int"
+    empty = spark.createDataFrame([], schema)
+    overtaken = []
+
+    def lines_of(winners):
+        if not overtaken:
+            overtaken.append(True)
+            other = spark.createDataFrame([("b", 1), ("c", 5)], schema)
+            assert UJ.upserts.merge_versions(spark, base, other, "k", ["t"], lambda w: w, empty)
+        return winners
+
+    batch = spark.createDataFrame([("a", 1), ("c", 2)], schema)
+    assert UJ.upserts.merge_versions(spark, base, batch, "k", ["t"], lines_of, empty)
+    assert bag(UJ.upserts.current_lines(spark, base, empty)) == bag(spark.createDataFrame([("a", 1), ("b", 1), ("c", 5)], schema))
+    assert not UJ.upserts.merge_versions(spark, base, batch, "k", ["t"], lines_of, empty)
