@@ -19,8 +19,8 @@ def components(links: DataFrame, workspace: Workspace, name: str = "components")
     """For each linked node its component's least node: columns ``node``, ``component``.
 
     ``links`` has columns ``a`` and ``b``. Alternates large-star and small-star steps until every
-    node hangs on the least one it can reach; rounds grow with the logarithm of the longest path. A
-    node with very many links is only ever a join key, so Spark can split it.
+    node hangs on the least one it can reach, and on no other; rounds grow with the logarithm of the
+    longest path. A node with very many links is only ever a join key, so Spark can split it.
     """
     edges = workspace.table(links.where("a != b").select("a", "b").distinct(), f"{name}-0")
     for step in range(1, 200):
@@ -28,7 +28,8 @@ def components(links: DataFrame, workspace: Workspace, name: str = "components")
         large = _to_least(both, "a", "b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         edges = workspace.table(_to_least(large, "a", "b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{name}-{step}")
         inner = edges.join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
-        if inner.isEmpty():
+        split = edges.groupBy("a").count().where("count > 1")
+        if inner.isEmpty() and split.isEmpty():
             return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )

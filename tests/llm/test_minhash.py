@@ -72,6 +72,22 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert {r.node: r.component for r in found.collect()} == {k: 100 for k in range(100, 161)} | {k: 5 for k in [5, *range(1000, 1100)]}
 
 
+def test_components_of_paths_in_any_order(spark):
+    pick = random.Random(3)
+    paths = []
+    for number, size in enumerate([7] * 100 + [50, 400], 1):
+        paths.append(pick.sample(range(1000 * number, 1000 * number + size), size))
+    links = [link for path in paths for link in zip(path, path[1:], strict=False)]
+    found = components(spark.createDataFrame(links, "a long, b long"), Workspace(spark))
+    assert {r.node: r.component for r in found.collect()} == {node: min(path) for path in paths for node in path}
+
+
+def test_a_path_alone_is_one_component(spark):
+    links = [(1, 4), (4, 5), (5, 3), (3, 6), (6, 7), (7, 2)]
+    found = components(spark.createDataFrame(links, "a long, b long"), Workspace(spark))
+    assert {r.node: r.component for r in found.collect()} == dict.fromkeys(range(1, 8), 1)
+
+
 def test_signature_estimates_similarity():
     pick = np.random.default_rng(4)
     both, own, other = (pick.integers(0, 1 << 63, n, dtype=np.uint64) for n in (800, 100, 100))
