@@ -24,6 +24,7 @@ from billsift.llm.minhash import (
     similar_classes,
     store_ids,
 )
+from billsift.llm.passages import repeated_passages
 from billsift.llm.shared import KeyStore, Workspace, repeated_keys
 from billsift.llm.words import BLANKS, Texts, ngrams_by_text, text_slices, words_of
 from billsift.sources.tables import read_table
@@ -137,6 +138,10 @@ def _wanted_sets(batches: Iterator[pa.RecordBatch], of_docs: KeyStore, of_sets:
 
 
 def repeated_paragraphs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All paragraphs of the documents that repeat across documents, with the occurrence to keep."""
+    """All paragraphs, and all passages of over 50 words, that repeat across documents, with the occurrence to keep.
+
+    Passages are found wherever lines break, so one may cover paragraphs that have rows of their own.
+    """
     workspace = Workspace(spark)
-    return workspace.finish(repeated_paragraphs(read_table(spark, tables_dir, "documents"), workspace))
+    docs = read_table(spark, tables_dir, "documents")
+    return workspace.finish(repeated_paragraphs(docs, workspace).unionByName(repeated_passages(docs, workspace)))

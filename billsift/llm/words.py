@@ -162,6 +162,15 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return mixed(out)
 
 
+def long_ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """As ``ngram_hashes``, with other values, in a time that does not depend on ``n``."""
+    size = max(0, len(hashes) - n + 1)
+    up, down = _power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mixed((sums[len(sums) - size :] - sums[:size]) * down[:size])
+
+
 def ngrams_by_text(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all n-grams inside a text, and the number of the text each lies in.
 
