@@ -27,16 +27,19 @@ KNOWN = (
 RANDOM = "entropy"
 #: Stands for each character of a known form while random strings are looked for.
 COVER = "\x01"
-#: Whole strings of 20 and more key characters with a digit among them, apart from known forms.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=\x01-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}+(?!\x01)"
+#: Whole strings of 20 and more key characters with a digit or both cases among them; a known form ends a string.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9]|(?=[a-z+/_=-]*[A-Z])[A-Z+/_=-]*[a-z])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
 #: Character classes, first match counts: all characters, and the bits of entropy that a window needs.
 CLASSES = ((r"^[0-9+/_=-]+$", 9.0), (r"^([0-9a-f-]+|[0-9A-F-]+)$", 3.0), (r"^[A-Za-z0-9+/_=-]+$", 3.7))
+#: Capitalised words in a row, with an abbreviation among them at most: ``parseHTTPResponse``.
+_WORDS = r"[a-z]*+(?:[A-Z][a-z]{2,}+)*+(?:[A-Z]{1,6}(?:[a-z]{2,}+(?:[A-Z][a-z]{2,}+)*+)?)?"
 #: Random-looking strings that are no secrets: ids with dashes, samples, paths and words joined by marks.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
     r"(?i)example|sample|dummy|placeholder|changeme|x{6}|0123456789|abcdefgh",
-    r"^(?!.*([A-Za-z][0-9]|[0-9][A-Za-z]))/?[A-Za-z0-9]+[/_=-][A-Za-z0-9/_=-]*[A-Za-z0-9]/?$",
+    r"^(?=.*[0-9])(?!.*([A-Za-z][0-9]|[0-9][A-Za-z]))/?[A-Za-z0-9]+[/_=-][A-Za-z0-9/_=-]*[A-Za-z0-9]/?$",
+    rf"^[+/_=-]*+(?:(?=[A-Za-z])(?:[A-Z]++|{_WORDS})(?:[+/_=-]++|$))++$",
 )
 #: Characters or matches, and characters of a whole text, that are worked on at a time.
 PART, BLOCK = 256, 4096
