@@ -24,8 +24,6 @@ from billsift.sources.tables import read_table
 UNKNOWN = "und"
 GRAM_BITS = 18
 STEPS = 6
-#: Most languages that one text is taken to mix.
-MOST_MIXED = 3
 #: Bytes outside words: all ASCII but letters.
 NOT_LETTERS = byte_class((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
@@ -82,7 +80,7 @@ class LanguageModel:
         now = shares(np.full((len(full), k), 1 / k, np.float32), STEPS)
         ranked = np.argsort(-now, axis=1, kind="stable")
         best, chosen = np.full(len(full), -np.inf), now
-        for size in range(1, min(MOST_MIXED, k) + 1):
+        for size in range(1, k + 1):
             kept = np.zeros_like(now)
             np.put_along_axis(kept, ranked[:, :size], np.maximum(np.take_along_axis(now, ranked[:, :size], 1), 1e-6), 1)
             kept = shares(kept / kept.sum(1, keepdims=True), 1 if size > 1 else 0)

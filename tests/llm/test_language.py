@@ -38,6 +38,17 @@ def test_mixed_text_gives_the_share_of_its_main_language(spark, words, model):
     assert 0.65 < found.score < 0.85
 
 
+def test_text_in_five_languages(spark):
+    names = ["abcde", "fghij", "klmno", "pqrst", "uvwxy"]
+    pick = random.Random(10)
+    text = {name: " ".join("".join(pick.choices(name, k=6)) for _ in range(400)) for name in names}
+    model = learn_languages(spark.createDataFrame([(t, name) for name, t in text.items()], "text string, lang string"))
+    mixed = " ".join([text["klmno"], *text.values()])
+    (found,) = with_languages(spark.createDataFrame([(mixed,)], "text string"), model).collect()
+    assert found.lang_pred == "klmno"
+    assert abs(found.score - 2 / 6) < 0.03
+
+
 def test_odd_texts_and_clashing_columns(spark, words, model):
     long = " ".join(words["aa"] * 2000)
     rows = [(None, "x", 1), ("", "x", 2), ("12 + 34 — 56", "x", 3), (long, "x", 4), (long, "x", 4)]
