@@ -31,9 +31,12 @@ def _restored(found: DataFrame, columns: list[str], **changed: Column) -> DataFr
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no language (no letters, or no text) and sets ``lang`` to the one found.
 
-    If no document has a language to learn from, all are dropped.
+    If no document has a language to learn from, the others keep the ``lang`` they have.
     """
-    found = language.with_languages(_set_aside(docs), language.learn_languages(docs))
+    model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = language.with_languages(_set_aside(docs), model)
     return _restored(found.where(F.col("lang_pred") != language.UNKNOWN), docs.columns, lang=F.col("lang_pred"))
 
 

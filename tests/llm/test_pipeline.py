@@ -53,3 +53,8 @@ def test_empty_table(spark, tables, tmp_path):
     for name in ("documents", "benchmark"):
         spark.read.parquet(f"{tables}/{name}.parquet").limit(0).write.parquet(str(tmp_path / "none" / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 + 3", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [(1, "some text", None)]
