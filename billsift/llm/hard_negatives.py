@@ -191,7 +191,7 @@ MINED = "anchor_id long, positive_id long, rank int, negative_id long, positive_
 def hard_negatives(
     vectors: DataFrame, is_anchor: Column, workspace: Workspace, positives: int = POSITIVES, negatives: int = NEGATIVES,
     percents: tuple[int, int] = (LEAST_PERCENT, MOST_PERCENT),
-) -> DataFrame:
+) -> DataFrame:
     """For each anchor and each of its positives, the highest-scoring rows of other labels within bounds.
 
     ``vectors`` has ``vec_id``, ``label`` and ``vector`` (whole numbers; shorter ones count as filled up

@@ -178,7 +178,7 @@ def train(docs: DataFrame, workspace: Workspace) -> BigramModel:
         KeyStore(pairs_folder, bits, ranges, (np.uint32,)), KeyStore(contexts_folder, bits, ranges, (np.int64,) * 4),
         bits, int(n_tokens), n, int(n_pairs), discounts(stats[:, 2:].sum(0).astype(float)), word_off,
         rest / n_pairs if n_pairs else 1.0,
-    )
+    )
 
 
 def distinct_pairs(before: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -121,7 +121,7 @@ def repeated_paragraphs(docs: DataFrame, workspace: Workspace) -> DataFrame:
         "doc_id", "paragraph", "start", "end", "n_words", "component_id",
         F.col("first.doc_id").alias("first_doc_id"),
         (F.struct("doc_id", "paragraph") == F.col("first")).alias("kept"),
-    )
+    )
 
 
 def _wanted_sets(batches: Iterator[pa.RecordBatch], of_docs: KeyStore, of_sets: KeyStore) -> Iterator[pa.RecordBatch]:

@@ -54,7 +54,7 @@ def _statistics(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         share(_UPPER), share(_DIGITS), (share(_MARKS) - stops) * 4, stops * 8,
         np.diff(np.r_[0, np.cumsum(again)][words.firsts]) / n, distinct / n, size / n / 20,
         np.log2(size) / 20, np.log2(n) / 20,
-    ]
+    ]
     return np.clip(np.array(columns).T, 0, 1), text, bucket
 
 

@@ -35,6 +35,8 @@ LONG_TEXT, RANGE = 1 << 20, 1 << 18
 SLICE = 1 << 19
 #: Fragments that one task joins.
 JOINED = 16
+#: Links whose counts are looked up together.
+LOOKED_UP = 1 << 19
 #: Ranges of pairs by the top bits of the second id. An id has at most as many pairs as the first vocabulary has tokens.
 RANGE_BITS = 8
 _SIDE = 1 << 16
@@ -302,6 +304,17 @@ def count_links(aligned: DataFrame, folder: str) -> KeyStore:
     return KeyStore(folder, RANGE_BITS, [number for number, _ in ranges], (np.int64, np.int64))
 
 
+def _with_counts(rows: pa.RecordBatch, store: KeyStore) -> pa.RecordBatch:
+    """Some rows of ``ALIGNED`` with what the corpus says of their links."""
+    links = np.frombuffer(b"".join(rows["links"].to_pylist()), np.uint32)
+    distinct, at = np.unique(links, return_inverse=True)
+    _, found = store.find(_pair_keys(distinct))
+    ends = np.cumsum(rows["n_groups"].to_numpy())
+    total, best = (np.diff(np.r_[0, np.r_[0, np.cumsum(values[at])][ends]]) for values in found)
+    columns = [*(rows[c] for c in ("doc_id", "n_a", "n_b", "n_groups", "n_groups")), pa.array(best), pa.array(total), rows["groups_sha256"]]
+    return pa.record_batch(columns, [x.split()[0] for x in COUNTED.split(", ")])
+
+
 COUNTED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -327,15 +340,11 @@ def aligned_tokens(docs: DataFrame, workspace: Workspace, tokenizer_dir: str, lo
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best, total = [], []
-            for links in batch["links"]:
-                keys, times = combined(_pair_keys(np.frombuffer(links.as_py(), np.uint32)), None, np.add)
-                _, (counts, is_best) = store.find(keys)
-                best.append(int(times @ is_best))
-                total.append(int(times @ counts))
-            n_groups = batch["n_groups"]
-            columns = [batch["doc_id"], batch["n_a"], batch["n_b"], n_groups, n_groups, pa.array(best, pa.int64()), pa.array(total, pa.int64()), batch["groups_sha256"]]
-            yield pa.record_batch(columns, [x.split()[0] for x in COUNTED.split(", ")])
+            # Some hundred thousand links are looked up at once: most of their pairs recur.
+            ends = np.cumsum(batch["n_groups"].to_numpy())
+            cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(LOOKED_UP, ends[-1] if len(ends) else 0, LOOKED_UP)) + 1, len(ends)])
+            for start, stop in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+                yield _with_counts(batch.slice(start, stop - start), store)
 
     return aligned.mapInArrow(look_up, COUNTED)
 

@@ -110,7 +110,7 @@ def top_products(vectors: DataFrame, is_query: Column, workspace: Workspace, bes
 
 def _best_of_blocks(
     ids: np.ndarray, rows: np.ndarray, turned: np.ndarray, blocks: list[tuple[int, float]], store: KeyStore, held: int, width: int, best: int
-) -> tuple[np.ndarray, ...]:
+) -> tuple[np.ndarray, ...]:
     length, rest = np.sqrt((turned**2).sum(1)), np.sqrt((turned[:, held:] ** 2).sum(1))
     least = np.full(len(ids), -np.inf)
     query, found, score = (np.zeros(0, np.int64) for _ in range(3))

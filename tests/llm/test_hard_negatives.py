@@ -51,7 +51,7 @@ def test_rows_that_lack_something_take_no_part(spark):
     rows = [
         (0, [1.0, 0.0], 1, ""), (1, [1.0, 0.1], 1, ""), (2, [0.5, 0.0], 2, ""), (3, [0.6, 0.0], None, ""), (4, None, 2, ""),
         (5, [0.5, None], 2, ""), (6, [0.5, nan], 2, ""), (7, [-inf, 0.0], 2, ""), (8, [0.99, 0.0], 2, ""), (9, [0.5, 0.0], 3, ""),
-    ]
+    ]
     assert mined(spark, rows) == [(0, 1, 1, 2, 65536, 32768), (0, 1, 2, 9, 65536, 32768)] == plain(rows, {0})
 
 

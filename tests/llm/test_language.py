@@ -56,7 +56,7 @@ def test_odd_texts_and_clashing_columns(spark, words, model):
     assert found.columns == ["text", "n", "lang_pred", "score"]
     assert sorted((r.n, r.lang_pred, r.score > 0) for r in found.collect()) == [
         (1, "und", False), (2, "und", False), (3, "und", False), (4, "aa", True), (4, "aa", True),
-    ]
+    ]
 
 
 def test_without_anything_to_learn_from(spark):

@@ -62,7 +62,7 @@ def test_no_rows_and_no_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (None, None)], "doc_id long, text string")
     assert sorted(map(tuple, minhash.near_duplicates(docs, Workspace(spark)).collect()), key=str) == [
         (3, 2, 3), (None, 0, None), (None, 2, None),
-    ]
+    ]
 
 
 def test_components_of_a_long_path_and_a_star(spark):

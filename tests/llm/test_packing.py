@@ -14,7 +14,7 @@ from billsift.llm.shared import Workspace
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [
     None, "", " ", "don't  stop\n\n now  ", "é" * 3000, "a <|endoftext|> b", "x1 22 ½ ² 三   “quoted”'s", "tab\t\ttab", "word " * 5000, "word" + " word" * 5000,
-]
+]
 
 
 def reference_ids(text):

@@ -53,7 +53,7 @@ def test_job_finds_a_passage_within_longer_lines(spark, tmp_path):
     found = repeated_paragraphs_job(spark, str(tmp_path)).collect()
     assert sorted((r.doc_id, " ".join(texts[r.doc_id][r.start : r.end].split()), r.kept) for r in found) == [
         (0, " ".join(passage), True), (1, " ".join(passage), False),
-    ]
+    ]
 
 
 def test_no_rows(spark):

@@ -54,7 +54,7 @@ def test_odd_vectors(spark):
     rows = [
         (1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [1.0, nan]), (6, [inf, 1.0]), (7, [1.0, 0.0]), (8, [1.0]),
         (9, [1e300, 0.0]), (10, [1e-300, -0.0]), (11, [-1.0, 0.0]), (12, [0.0, 3.0]), (13, [0.0, 0.0]),
-    ]
+    ]
     assert found(spark, rows, "double") == plain(rows)
     assert {i: n for i, n, _ in found(spark, rows, "double")}[7] == 3
 
