@@ -36,8 +36,7 @@ def _examples_path(tables_dir: str) -> str:
 
 def span_table(examples: DataFrame) -> DataFrame:
     """Spans of the examples with their status and text slice."""
-    tokens = TK.tokenize(examples, KEY)
-    return A.span_status(A.spans(examples, KEY), tokens, KEY)
+    return A.span_status(examples, KEY)
 
 
 def entity_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,24 +64,17 @@ def tokenize_examples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def align_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-token B-/I-/O tags from the character spans of each example (NULL where unusable)."""
-    examples = _examples(spark, tables_dir)
-    tokens = TK.tokenize(examples, KEY)
-    status = A.span_status(A.spans(examples, KEY), tokens, KEY)
-    return A.token_tags(tokens, status, KEY).select(
-        KEY, "token_no", "token", "start_char", "end_char", "tag"
-    )
+    return A.token_tags(_examples(spark, tables_dir), KEY)
 
 
 def decode_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token tags merged back into labelled character spans."""
-    examples = _examples(spark, tables_dir)
-    return A.decode_tags(align_spans_job(spark, tables_dir), examples, KEY)
+    return A.decode_tags(A.with_tags(_examples(spark, tables_dir)), KEY)
 
 
 def span_alignment_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per annotator and span status: spans and distinct examples."""
-    examples = _examples(spark, tables_dir)
-    spans = span_table(examples).join(examples.select(KEY, "annotator"), KEY)
+    spans = A.span_status(_examples(spark, tables_dir), KEY, "annotator")
     return spans.groupBy("annotator", "status").agg(
         F.count("*").cast("int").alias("n_spans"),
         F.count_distinct(KEY).cast("int").alias("n_examples"),
@@ -91,29 +83,20 @@ def span_alignment_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def token_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexical features of each token and its neighbours."""
-    tokens = TK.tokenize(_examples(spark, tables_dir), KEY)
-    return TK.token_features(tokens, KEY).select(
+    return TK.token_features(_examples(spark, tables_dir), KEY).select(
         KEY, "token_no", "norm", "prefix", "suffix", "shape", "prev_norm", "next_norm"
     )
 
 
 def build_vocabulary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct token forms, affixes and shapes of the training examples, with token counts."""
-    return _training_vocabulary(_examples(spark, tables_dir))
+    return TK.vocabulary(TK.token_features(R.training_examples(_examples(spark, tables_dir)), KEY))
 
 
 def train_tagger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the tagger, save it with its loss history, and return the loss of each pass."""
-    examples = _examples(spark, tables_dir)
+    """Fit the tagger, publish it with its loss history and vocabulary, and return the loss of each pass."""
     path = R.model_dir(spark, _examples_path(tables_dir))
-    R.train_and_save(spark, examples, path)
-    W.write_table(_training_vocabulary(examples), f"{path}/vocabulary")
-    return spark.read.parquet(f"{path}/{M.HISTORY}").select("iteration", "loss")
-
-
-def _training_vocabulary(examples: DataFrame) -> DataFrame:
-    train = R.training_examples(examples)
-    return TK.vocabulary(TK.token_features(TK.tokenize(train, KEY), KEY))
+    return M.loss_table(spark, R.train_and_save(spark, _examples(spark, tables_dir), path))
 
 
 def _heldout(examples: DataFrame) -> DataFrame:
@@ -172,9 +155,9 @@ def _pdf_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_tag_invoices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train (or load) the saved tagger, reload it from its folder, tag each PDF's flattened text."""
+    """Train the tagger, publish it, reload it from its folder, and tag each PDF's flattened text."""
     path = R.model_dir(spark, _examples_path(tables_dir))
-    R.saved_tagger(spark, _examples_path(tables_dir))
+    R.train_and_save(spark, _examples(spark, tables_dir), path)
     tagger = M.load(spark, path)
     return M.extract_entities(tagger, _pdf_texts(spark, tables_dir), "file_id", flatten=True)
 
@@ -241,10 +224,7 @@ def tagger_confusion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     examples = _examples(spark, tables_dir)
     tagger = R.saved_tagger(spark, _examples_path(tables_dir))
     held = _heldout(examples)
-    tokens = TK.tokenize(held, KEY)
-    gold = A.token_tags(tokens, A.span_status(A.spans(held, KEY), tokens, KEY), KEY).where(
-        F.col("tag").isNotNull()
-    )
+    gold = A.token_tags(held, KEY).where(F.col("tag").isNotNull())
     predicted = M.predict_tags(tagger, held, KEY).select(KEY, "token_no", F.col("tag").alias("predicted_tag"))
     return (
         gold.join(predicted, [KEY, "token_no"])

@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import inspect
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,17 +50,16 @@ def training_examples(examples: DataFrame) -> DataFrame:
 
 
 def train_and_save(spark: SparkSession, examples: DataFrame, path: str) -> M.Tagger:
-    tagger = M.train(training_examples(examples))
-    M.save(spark, tagger, path)
+    """Train on the examples that are not held out, and publish the tagger with its vocabulary."""
+    train = training_examples(examples)
+    tagger = M.train(train)
+    M.save(spark, tagger, path, vocabulary=TK.vocabulary(TK.token_features(train, "example_id")))
     return tagger
 
 
 def saved_tagger(spark: SparkSession, examples_path: str) -> M.Tagger:
     """The tagger trained on the examples at ``examples_path``, loaded from its folder."""
     path = model_dir(spark, examples_path)
-    try:
-        return M.load(spark, path)
-    except AnalysisException:
-        examples = spark.read.parquet(examples_path)
-        train_and_save(spark, examples, path)
-        return M.load(spark, path)
+    if M.current_version(spark, path) is None:
+        train_and_save(spark, spark.read.parquet(examples_path), path)
+    return M.load(spark, path)

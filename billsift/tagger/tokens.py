@@ -4,44 +4,70 @@ A token is a maximal run of letters, marks and digits, optionally followed by gr
 ``,`` plus ASCII digits (``2,256.50`` stays whole), else any single character; white-space tokens
 are dropped. Offsets count code points, 0-based, end exclusive.
 
-Tokenising is one ``regexp_extract_all`` per document and a ``posexplode``; offsets are a running
-sum of token lengths in a window per document, which shuffles token rows once by the document key.
-Every later window (neighbours, the last label before a token) reuses that partitioning.
+A document's tokens are an array in its row: one ``regexp_extract_all`` finds them, a running sum of
+their lengths gives their offsets, and neighbours are elements next to one another. Tables of tokens
+are these arrays exploded, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from billsift.functions import patterns
+from billsift.tagger.arrays import elements, in_rows
 
 # Neighbouring tokens seen on each side of a token.
 WINDOW = 4
 
+#: ``colon`` is the number in the array of the last ``:`` before the token, or -1.
+TOKENS = ArrayType(
+    StructType().add("token", StringType()).add("start_char", IntegerType()).add("end_char", IntegerType()).add("colon", IntegerType())
+)
+#: The characters that Unicode calls white space.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def _placed(pieces: pa.Array) -> pa.Array:
+    """Tokens with their offsets, from all pieces that make up each text."""
+    rows, words = elements(pieces)
+    lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lengths)
+    ends -= np.r_[0, ends][np.searchsorted(rows, rows)]
+    white = pc.is_in(words, value_set=pa.array(list(WHITE_SPACE), words.type)).to_numpy(zero_copy_only=False)
+    rows, ends, starts, words = rows[~white], ends[~white], (ends - lengths)[~white], words.filter(pa.array(~white))
+    first = np.searchsorted(rows, rows)
+    colons = np.where(pc.equal(words, ":").to_numpy(zero_copy_only=False), np.arange(len(rows)), -1)
+    colons = np.r_[-1, np.maximum.accumulate(colons)][: len(rows)]
+    colons = np.where(colons >= first, colons - first, -1)
+    columns = [words, *(pa.array(x.astype(np.int32)) for x in (starts, ends, colons))]
+    return in_rows(rows, len(pieces), pa.StructArray.from_arrays(columns, ["token", "start_char", "end_char", "colon"]))
+
+
+# Not deterministic for the optimizer, which else would run it once more for a filter of its own.
+_place = F.arrow_udf(_placed, TOKENS).asNondeterministic()
+
+
+def with_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``tokens``, the array of each text's tokens; none for a NULL text."""
+    pieces = F.regexp_extract_all(F.col(text_col), F.lit(patterns.java(patterns.TOKEN)), F.lit(0))
+    return docs.withColumn("tokens", _place(pieces))
+
+
+def exploded(docs: DataFrame, key: str, *arrays: str) -> DataFrame:
+    """``key``, ``token_no`` from 1, and the fields or values of arrays that have one element for each token."""
+    rows = docs.select(key, F.posexplode(F.arrays_zip(*arrays)).alias("_pos", "_each"))
+    return rows.select(key, (F.col("_pos") + 1).cast("int").alias("token_no"), *(F.col("_each")[a].alias(a) for a in arrays))
+
 
 def tokenize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``key, token_no, token, start_char, end_char``; NULL text gives no tokens."""
-    pieces = docs.select(
-        key,
-        F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(patterns.java(patterns.TOKEN)), F.lit(0))).alias(
-            "_pos", "token"
-        ),
-    )
-    by_doc = Window.partitionBy(key).orderBy("_pos")
-    running = pieces.withColumn(
-        "end_char",
-        F.sum(F.length("token")).over(by_doc.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
-    )
-    words = running.where(~F.col("token").rlike(r"(?U)^\s$")).withColumn(
-        "start_char", (F.col("end_char") - F.length("token")).cast("int")
-    )
-    return words.select(
-        key,
-        F.row_number().over(by_doc).cast("int").alias("token_no"),
-        "token",
-        "start_char",
-        "end_char",
+    return exploded(with_tokens(docs, text_col), key, "tokens").select(
+        key, "token_no", "tokens.token", "tokens.start_char", "tokens.end_char"
     )
 
 
@@ -59,66 +85,62 @@ def suffix(token: Column) -> Column:
     return F.when(F.length(token) <= 3, token).otherwise(F.substring(token, -3, 3))
 
 
-def token_features(tokens: DataFrame, key: str) -> DataFrame:
+def with_forms(docs: DataFrame) -> DataFrame:
+    """Documents with ``tokens`` and ``forms``: each token's ``norm``, ``prefix``, ``suffix`` and ``shape``."""
+
+    def forms(t: Column) -> Column:
+        token = t["token"]
+        return F.struct(
+            F.lower(token).alias("norm"), F.substring(token, 1, 1).alias("prefix"), suffix(token).alias("suffix"), shape(token).alias("shape")
+        )
+
+    return docs.withColumn("forms", F.transform("tokens", forms))
+
+
+def token_features(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Per token: ``norm``, ``prefix``, ``suffix``, ``shape`` and the norms of its neighbours."""
-    by_doc = Window.partitionBy(key).orderBy("token_no")
-    norm = F.lower("token")
-    base = tokens.withColumns(
-        {
-            "norm": norm,
-            "prefix": F.substring("token", 1, 1),
-            "suffix": suffix(F.col("token")),
-            "shape": shape(F.col("token")),
-        }
-    )
-    return base.withColumns(
-        {
-            "prev_norm": F.lag("norm", 1).over(by_doc),
-            "next_norm": F.lead("norm", 1).over(by_doc),
-        }
-    )
+    known = with_forms(with_tokens(docs, text_col))
+
+    def neighbours(_t: Column, i: Column) -> Column:
+        return F.struct(_norm(i - 1).alias("prev_norm"), _norm(i + 1).alias("next_norm"))
+
+    rows = exploded(known.withColumn("beside", F.transform("forms", neighbours)), key, "tokens", "forms", "beside")
+    return rows.select(key, "token_no", "tokens.token", "tokens.start_char", "tokens.end_char", "forms.*", "beside.*")
 
 
-def context_features(features: DataFrame, key: str) -> DataFrame:
-    """Add ``feats``, the feature strings of each token that the tagger hashes.
+def _norm(i: Column) -> Column:
+    return F.get("forms", i)["norm"]
+
+
+def with_context(docs: DataFrame) -> DataFrame:
+    """Documents with ``tokens`` and ``feats``: for each token the feature strings that the tagger hashes.
 
     Besides the token's own form, affixes and shape, they hold the norms and shapes of up to
     ``WINDOW`` tokens each side, and the label words before the most recent ``:`` with the distance
     to it, so that a value several tokens long still knows which label it belongs to.
     """
-    by_doc = Window.partitionBy(key).orderBy("token_no")
-    before = by_doc.rowsBetween(Window.unboundedPreceding, -1)
-    is_colon = F.col("token") == ":"
-    label_words = F.concat_ws(" ", F.lag("norm", 2).over(by_doc), F.lag("norm", 1).over(by_doc))
-    marked = features.withColumns(
-        {
-            "_colon_key": F.when(is_colon, label_words),
-            "_colon_no": F.when(is_colon, F.col("token_no")),
-        }
-    )
-    scanned = marked.withColumns(
-        {
-            "_key": F.last("_colon_key", ignorenulls=True).over(before),
-            "_dist": F.col("token_no") - F.last("_colon_no", ignorenulls=True).over(before),
-        }
-    )
-    feats: list[Column] = [
-        F.concat(F.lit("w="), F.col("norm")),
-        F.concat(F.lit("p="), F.col("prefix")),
-        F.concat(F.lit("s="), F.col("suffix")),
-        F.concat(F.lit("sh="), F.col("shape")),
-        F.lit("bias"),
-    ]
-    for d in range(1, WINDOW + 1):
-        for side, fn in (("-", F.lag), ("+", F.lead)):
-            feats.append(F.concat(F.lit(f"w{side}{d}="), F.coalesce(fn("norm", d).over(by_doc), F.lit("<end>"))))
-            feats.append(F.concat(F.lit(f"sh{side}{d}="), F.coalesce(fn("shape", d).over(by_doc), F.lit("<end>"))))
-    dist = F.when(F.col("_dist") > 3, F.lit("far")).otherwise(F.col("_dist").cast("string"))
-    key_text = F.coalesce(F.col("_key"), F.lit("<none>"))
-    feats.append(F.concat(F.lit("key="), key_text))
-    feats.append(F.concat(F.lit("kd="), key_text, F.lit("|"), F.coalesce(dist, F.lit("none"))))
-    feats.append(F.concat(F.lit("kw="), key_text, F.lit("|"), F.col("shape")))
-    return scanned.withColumn("feats", F.array(*feats)).drop("_colon_key", "_colon_no", "_key", "_dist")
+
+    def feats(token: Column, i: Column) -> Column:
+        own, colon = F.get("forms", i), token["colon"]
+        strings = [
+            F.concat(F.lit("w="), own["norm"]),
+            F.concat(F.lit("p="), own["prefix"]),
+            F.concat(F.lit("s="), own["suffix"]),
+            F.concat(F.lit("sh="), own["shape"]),
+            F.lit("bias"),
+        ]
+        for d in range(1, WINDOW + 1):
+            for side, other in (("-", F.get("forms", i - d)), ("+", F.get("forms", i + d))):
+                strings.append(F.concat(F.lit(f"w{side}{d}="), F.coalesce(other["norm"], F.lit("<end>"))))
+                strings.append(F.concat(F.lit(f"sh{side}{d}="), F.coalesce(other["shape"], F.lit("<end>"))))
+        label = F.when(colon >= 0, F.concat_ws(" ", _norm(colon - 2), _norm(colon - 1))).otherwise("<none>")
+        distance = F.when(colon < 0, "none").when(i - colon > 3, "far").otherwise((i - colon).cast("string"))
+        strings.append(F.concat(F.lit("key="), label))
+        strings.append(F.concat(F.lit("kd="), label, F.lit("|"), distance))
+        strings.append(F.concat(F.lit("kw="), label, F.lit("|"), own["shape"]))
+        return F.array(*strings)
+
+    return with_forms(docs).withColumn("feats", F.transform("tokens", feats)).drop("forms")
 
 
 def vocabulary(features: DataFrame) -> DataFrame:
@@ -132,4 +154,3 @@ def vocabulary(features: DataFrame) -> DataFrame:
         .groupBy("string")
         .agg(F.count("*").cast("int").alias("n_tokens"))
     )
-

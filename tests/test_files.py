@@ -160,7 +160,7 @@ def test_files_of_any_size_are_read_and_other_content_is_not(spark):
         "long page": json.dumps([{"text": long_page}]), "no pages": "[]", "repeated key": '[{"text":"a","text":"b"}]',
         "trailing text": f"[{page}] x]", "two arrays": f"[{page}],[{page}]", "second field": f'[{page}],"q":[1]',
         "numbers": "[1, 2]", "object": page, "null page": "[null]",
-    }
+    }
     rows = [(name, text.encode()) for name, text in contents.items()]
     decoded = P.with_pages(spark.createDataFrame(rows, "name STRING, content BINARY"))
     found = {r["name"]: (r.error is None, r.n) for r in P.documents(decoded, ["name"]).selectExpr("name", "error", "length(text) n").collect()}

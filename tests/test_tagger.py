@@ -2,13 +2,16 @@
 
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 import regex
+from pyspark.ml.feature import HashingTF
 
 from billsift.plans import tagger_jobs as J
 from billsift.sources import tables
 from billsift.tagger import annotations as A
 from billsift.tagger import model as M
+from billsift.tagger import scoring
 from billsift.tagger import tokens as TK
 
 TOKEN = regex.compile(r"(?s)[\p{L}\p{M}\p{N}]+(?:[.,][0-9]+)*|.")
@@ -85,11 +88,10 @@ def test_tokens_match_python(spark, examples):
 
 
 def test_status_and_tags_match_python(spark, examples):
-    tokens = TK.tokenize(examples, "example_id")
-    status = A.span_status(A.spans(examples, "example_id"), tokens, "example_id")
+    status = A.span_status(examples, "example_id")
     got_status = {(r.example_id, r.span_no): (r.status, r.entity_text) for r in status.collect()}
     tags = defaultdict(dict)
-    for r in A.token_tags(tokens, status, "example_id").collect():
+    for r in A.token_tags(examples, "example_id").collect():
         tags[r.example_id][r.token_no] = r.tag
     for r in examples.select("example_id", "text", "entities").collect():
         spans = [(x.start_char, x.end_char, x.label) for x in r.entities]
@@ -103,12 +105,11 @@ def test_status_and_tags_match_python(spark, examples):
 
 def test_decode_inverts_align(spark, sf001):
     examples = tables.annotated_examples(spark, sf001)
-    tokens = TK.tokenize(examples, "example_id")
-    status = A.span_status(A.spans(examples, "example_id"), tokens, "example_id")
-    tagged = A.token_tags(tokens, status, "example_id")
+    status = A.span_status(examples, "example_id")
+    tagged = A.token_tags(examples, "example_id")
     decoded = {
         (r.example_id, r.start_char, r.end_char, r.label, r.entity_text)
-        for r in A.decode_tags(tagged, examples, "example_id").collect()
+        for r in A.decode_tags(A.with_tags(examples), "example_id").collect()
     }
     null_tokens = defaultdict(list)
     for r in tagged.where("tag IS NULL").collect():
@@ -122,17 +123,17 @@ def test_decode_inverts_align(spark, sf001):
 
 
 def test_stray_inside_tag_opens_a_span(spark):
-    rows = [(1, 1, "a", 0, 1, "I-RATE"), (1, 2, "b", 2, 3, "I-RATE"), (1, 3, "c", 4, 5, "B-BAGS"),
-            (1, 4, "d", 6, 7, "I-PACK"), (1, 5, "e", 8, 9, "O")]
-    tagged = spark.createDataFrame(rows, "example_id BIGINT, token_no INT, token STRING, start_char INT, end_char INT, tag STRING")
-    texts = spark.createDataFrame([(1, "a b c d e")], "example_id BIGINT, text STRING")
-    got = sorted(tuple(r) for r in A.decode_tags(tagged, texts).collect())
-    assert got == [(1, 0, 3, "RATE", "a b"), (1, 4, 5, "BAGS", "c"), (1, 6, 7, "PACK", "d")]
+    rows = [(1, "a b c d e", ["I-RATE", "I-RATE", "B-BAGS", "I-PACK", "O"]), (2, "f g h", ["I-PACK", None, "I-PACK"]), (3, None, [])]
+    tagged = TK.with_tokens(spark.createDataFrame(rows, "example_id BIGINT, text STRING, tags ARRAY<STRING>"))
+    got = sorted(tuple(r) for r in A.decode_tags(tagged).collect())
+    assert got == [
+        (1, 0, 3, "RATE", "a b"), (1, 4, 5, "BAGS", "c"), (1, 6, 7, "PACK", "d"), (2, 0, 1, "PACK", "f"), (2, 4, 5, "PACK", "h"),
+    ]
 
 
 def test_token_features(spark):
     docs = spark.createDataFrame([(1, "Rate: 5,500.75 ABCDEFG x")], "example_id BIGINT, text STRING")
-    rows = TK.token_features(TK.tokenize(docs, "example_id"), "example_id").orderBy("token_no").collect()
+    rows = TK.token_features(docs, "example_id").orderBy("token_no").collect()
     assert [r.token for r in rows] == ["Rate", ":", "5,500.75", "ABCDEFG", "x"]
     assert rows[0].shape == "Xxxx" and rows[2].shape == "d,ddd.dd" and rows[3].shape == "XXXX"
     assert rows[3].suffix == "EFG" and rows[4].suffix == "x" and rows[0].prefix == "R"
@@ -166,8 +167,7 @@ def test_confusion_counts_every_usable_heldout_token(spark, sf001):
     rows = JJ.tagger_confusion_job(spark, sf001).collect()
     examples = tables.annotated_examples(spark, sf001)
     held = examples.where(M.holdout(examples.example_id))
-    tokens = TK.tokenize(held, "example_id")
-    usable = A.token_tags(tokens, A.span_status(A.spans(held, "example_id"), tokens, "example_id"), "example_id")
+    usable = A.token_tags(held, "example_id")
     assert sum(r.n_tokens for r in rows) == usable.where("tag IS NOT NULL").count()
     correct = sum(r.n_tokens for r in rows if r.gold_tag == r.predicted_tag)
     assert correct / sum(r.n_tokens for r in rows) > 0.9
@@ -177,3 +177,52 @@ def test_training_ends_by_tolerance_or_at_the_last_pass(spark):
     rows = [([f"w{k % 7}", f"x{k % 3}"], "BO"[k % 7 % 2]) for k in range(60)]
     history = M.fit(spark.createDataFrame(rows, "feats array<string>, tag string"), num_features=64).history
     assert len(history) == M.MAX_ITER or abs(history[-2] - history[-1]) <= M.TOLERANCE * max(1, history[-2])
+
+
+def test_token_tables_need_no_exchange(spark, sf001):
+    examples = tables.annotated_examples(spark, sf001)
+    found = [
+        TK.tokenize(examples, "example_id"), TK.token_features(examples, "example_id"), A.span_status(examples, "example_id"),
+        A.token_tags(examples, "example_id"), A.decode_tags(A.with_tags(examples), "example_id"),
+    ]
+    for table in found:
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Join" not in plan and plan.count("Scan parquet") == 1
+
+
+def test_feature_strings_hash_as_in_training(spark):
+    words = ["", "a", "ab", "abc", "abcd", "w=rate", "sh-1=d,ddd.dd", "लाल मिर्च", "½" * 40, "key=gstin no|Xxxx"]
+    columns = HashingTF(numFeatures=M.NUM_FEATURES)
+    assert scoring.buckets(pa.array(words), M.NUM_FEATURES).tolist() == [columns.indexOf(w) for w in words]
+
+
+def test_predicted_tags_are_those_of_the_fitted_pipeline(spark, sf001):
+    examples = tables.annotated_examples(spark, sf001)
+    tagger = M.fit(M.training_tokens(examples), max_iter=8, num_features=512)
+    docs = TK.with_context(TK.with_tokens(examples))
+    rows = tagger.model.transform(TK.exploded(docs, "example_id", "feats")).collect()
+    expected = {(r.example_id, r.token_no): tagger.tags[int(r.prediction)] for r in rows}
+    got = {(r.example_id, r.token_no): r.tag for r in M.predict_tags(tagger, examples, "example_id").collect()}
+    assert len(expected) > 1000 and got == expected
+
+
+def test_context_features_by_hand(spark):
+    docs = spark.createDataFrame([(1, "Sold To: Asha Rao")], "example_id BIGINT, text STRING")
+    feats = TK.with_context(TK.with_tokens(docs)).first().feats
+    assert {"w=asha", "p=A", "s=sha", "sh=Xxxx", "w-1=:", "w-4=<end>", "w+1=rao", "key=sold to", "kd=sold to|1"} <= set(feats[3])
+    assert {"key=<none>", "kd=<none>|none", "kw=<none>|:"} <= set(feats[2])
+
+
+def test_a_reader_gets_the_last_whole_model(spark, tmp_path, monkeypatch):
+    """While a second model is half written, the first one is loaded; afterwards the second."""
+    path = str(tmp_path / "tagger")
+    rows = spark.createDataFrame([([f"w{k % 7}"], "BO"[k % 7 % 2]) for k in range(60)], "feats array<string>, tag string")
+    first, second = (M.fit(rows, max_iter=n, num_features=16) for n in (1, 3))
+    with pytest.raises(FileNotFoundError):
+        M.load(spark, path)
+    M.save(spark, first, path)
+    loaded = []
+    monkeypatch.setattr(M, "_publish", lambda *args, publish=M._publish: (loaded.append(M.load(spark, path)), publish(*args)))
+    M.save(spark, second, path)
+    assert loaded[0].history == first.history != second.history == M.load(spark, path).history
+    assert len(list((tmp_path / "tagger").iterdir())) == 3
