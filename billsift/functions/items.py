@@ -64,6 +64,20 @@ def hsn_codes(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(patterns.java(patterns.HSN_CODES)), F.lit(1))
 
 
+def line_ends(text: Column) -> Column:
+    """For each standard item, in order, the last word of the text line that its rate stands on.
+
+    This is where the amount is printed. The item pattern ends with the rate, so this reads the text anew.
+    """
+    return F.regexp_extract_all(text, F.lit(patterns.java(patterns.LINE_ENDS)), F.lit(6))
+
+
+def number_value(c: Column) -> Column:
+    """The value of a number in ASCII digits, grouping commas aside; NULL for anything else."""
+    plain = clean_number(c)
+    return F.when(is_ascii_number(plain), plain.try_cast("double"))
+
+
 def clean_number(c: Column) -> Column:
     """Drop grouping commas: ``5,500`` becomes ``5500``."""
     return F.replace(c, F.lit(","), F.lit(""))

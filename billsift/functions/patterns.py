@@ -5,17 +5,12 @@ Spark evaluates them with ``java.util.regex``. Every pattern is used with the ``
 a no-break space is white space) and ``d`` makes ``\\n`` the only line terminator, so ``.``, ``^``
 and ``$`` treat ``\\r`` as an ordinary character. A trailing look-ahead of a rule is written as a
 consumed suffix, which yields the same first match and the same captured group.
-
-``SEP`` is the optional separator between a label and its value: white space, at most one colon
-or hyphen, white space.
 """
 
 from __future__ import annotations
 
 FLAGS = "(?Ud)"
 
-SEP = r"\s*[:\-]?\s*"
-
 # Header fields of the GST trade invoice layout (capture group 1 is the value).
 GSTIN = r"\b([0-9]{2}[A-Z]{5}[0-9]{4}[A-Z][A-Z0-9]Z[A-Z0-9])\b"
 GSTIN_NO = r"GSTIN\s*NO\s*[:\-]?\s*(\w+)"
@@ -38,6 +33,10 @@ STATION = r"Station\s*[:\-]?\s*([\w\s]+)\s+Billed to"
 
 # Item lines. Standard layout, groups: description, HSN code, bags, pack, quintal, rate.
 LINE_ITEMS = r"\d+\.\s+(.*?)\s+(\d{8})\s+([\d.]+)\s+(\d+\.\d+)\s+(\d+\.\d+)\s+([\d,]+)"
+# What a standard item's text line ends with, after the item's rate: the last run without white space,
+# as the second to last group. It is looked up ahead of the rate, so the items found are the same.
+_RATE = LINE_ITEMS.rindex("(")
+LINE_ENDS = LINE_ITEMS[:_RATE] + r"(?=[^\n]*(?<=\s)(\S+))" + LINE_ITEMS[_RATE:]
 # Printed layout without a pack column, groups: description, bags, quintal, rate, printed amount.
 LINE_ITEMS_PRINTED = (
     r"([A-Za-z\s]+(?:\s+\([A-Za-z\s]+\))?)\s+\d+\s+(\d+)\s+(\d+\.\d+)\s+(\d+\.\d+)\s+([\d,]+)"

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsift.functions.text import sender_key
+from billsift.operators import amounts as M
 from billsift.operators import analytics as A
 from billsift.operators import invoices as I
 from billsift.operators import versions as V
 from billsift.operators.profiles import STANDARD
 from billsift.plans import duckdb_rules as R
+from billsift.plans.storage import output_path
 from billsift.plans.text_jobs import text_issues
+from billsift.sinks.writers import write_consolidated
 from billsift.sources import tables
 
 CURRENT_KEYS = ("doc_id", "sender", "received_at")
@@ -123,6 +126,17 @@ def approx_top_hsn_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_hsn_codes(current_lines(spark, tables_dir), 20)
 
 
+def printed_amount_differences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Computed against printed amounts of every current line, to find cut-off rates and misread layouts."""
+    return M.printed_amount_differences(current_texts(spark, tables_dir))
+
+
+def lines_by_fitting_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current invoices of mixed layouts to one line table, each read with the layout in which its amounts add up."""
+    lines = M.lines_by_fitting_layout(current_texts(spark, tables_dir))
+    return write_consolidated(lines, output_path(spark, "lines_by_fitting_layout", "lines"))
+
+
 # SQL (DuckDB, tables as views under their names) stating what the jobs above return.
 _CURRENT = f"WITH {R.CURRENT_TEXTS},\n{R.invoice_records_sql('cur', 'doc_id, sender, received_at')}"
 _DOC_STATS = f"""{_CURRENT},
@@ -256,3 +270,22 @@ t AS (SELECT sum(n) AS total FROM c)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, hsn_sac) AS INTEGER) AS rank, hsn_sac, n AS n_lines_estimate
 FROM c, t WHERE n > total * 0.05
 ORDER BY rank LIMIT 20"""
+
+# Items are told apart here by consuming the rest of their text line, which holds for texts with one item a line.
+_PRINTED_AMOUNTS = f"""{_CURRENT},
+ends AS (
+  SELECT doc_id, regexp_extract_all(coalesce(text, ''), {R.q(R.ITEM + "([^" + chr(92) + "n]*)")}, 6) AS rates,
+    regexp_extract_all(coalesce(text, ''), {R.q(R.ITEM + "([^" + chr(92) + "n]*)")}, 7) AS rests
+  FROM cur
+),
+pa AS (
+  SELECT l.*, replace(regexp_extract(e.rates[line_no] || e.rests[line_no], {R.q(f"([^{R.WS}]+)[{R.WS}]*$")}, 1), ',', '') AS last_word
+  FROM lin l JOIN ends e USING (doc_id)
+),
+pd AS (
+  SELECT *, CASE WHEN regexp_full_match(last_word, {R.q(R.ASCII_NUMBER)}) THEN CAST(last_word AS DOUBLE) END AS printed_amount
+  FROM pa
+)"""
+
+PRINTED_AMOUNT_DIFFERENCES_SQL = f"""{_PRINTED_AMOUNTS}
+SELECT doc_id, CAST(line_no AS INTEGER) AS line_no, amount, printed_amount, printed_amount - amount AS difference FROM pd"""

@@ -87,11 +87,6 @@ def export_lines_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.export_csv(lines, output_path(spark, "export_lines_csv"))
 
 
-def standard_text_lines(texts: DataFrame, keys=TEXT_KEYS) -> DataFrame:
-    return I.extract_lines(texts, STANDARD, keys)
-
-
-
 # SQL (DuckDB, tables as views under their names) stating what the jobs above return.
 _TEXT_RECORDS = "WITH " + R.invoice_records_sql("invoice_texts", "doc_id, received_at")
 

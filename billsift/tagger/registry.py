@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsift.plans.storage import output_path
+from billsift.sources.annotations import malformed_annotation_lines, read_annotation_lines
 from billsift.tagger import annotations as A
 from billsift.tagger import model as M
 from billsift.tagger import tokens as TK
@@ -63,3 +64,14 @@ def saved_tagger(spark: SparkSession, examples_path: str) -> M.Tagger:
     if M.current_version(spark, path) is None:
         train_and_save(spark, spark.read.parquet(examples_path), path)
     return M.load(spark, path)
+
+
+def train_from_lines(spark: SparkSession, lines_path: str, path: str) -> M.Tagger:
+    """Train on a file (or folder) of JSON lines and publish the tagger at ``path``.
+
+    Lines that are no annotated example are not learned from; they are published with the tagger, as the
+    table ``malformed`` in its version's folder, with file, line number and reason.
+    """
+    tagger = M.train(read_annotation_lines(spark, lines_path))
+    M.save(spark, tagger, path, malformed=malformed_annotation_lines(spark, lines_path))
+    return M.load(spark, path)

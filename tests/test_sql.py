@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from billsift.plans import file_jobs as FJ
+from billsift.plans import register_jobs as GR
 from billsift.plans import report_jobs as RJ
 from billsift.plans import stream_jobs as SJ
 from billsift.plans import tagger_jobs as GJ
@@ -27,6 +28,7 @@ CASES = {
     "stream_text_lines": (SJ.stream_text_lines_job, TJ.STANDARD_TEXT_LINES_SQL),
     "daily_intake": (SJ.daily_intake_stream_job, SJ.DAILY_INTAKE_SQL),
     "issue_counts": (SJ.issue_counts_stream_job, SJ.ISSUE_COUNTS_SQL),
+    "invoice_register": (GR.invoice_register_job, GR.INVOICE_REGISTER_SQL),
     "current_upload_lines": (UJ.upsert_lines_by_path_job, UJ.CURRENT_UPLOAD_LINES_SQL),
     "current_document_lines": (UJ.upsert_lines_by_doc_job, UJ.CURRENT_DOCUMENT_LINES_SQL),
 }
