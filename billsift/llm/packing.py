@@ -2,77 +2,81 @@
 
 Which lengths share a sequence is decided on the histogram of lengths alone, so its cost does not
 grow with the corpus. It is the configuration problem of bin packing: choose how often to use each
-combination of lengths so that all pieces are covered. Prices of lengths are multiplicative weights;
-a knapsack over the sequence length finds the most valuable combination for every length at once; a
-part of it is taken, and lengths that lag behind become dearer. Parts are whole numbers, so the
-solution is rounded as it grows, and what is left goes where it fits best. Each piece then finds its place from its number among the pieces of
-its length, without a shuffle of texts or ids.
+combination of lengths so that all pieces are covered. Prices of lengths are multiplicative weights, and a
+knapsack over the sequence length finds the most valuable combination with every length at once. First the
+prices move until they prove how many sequences are needed at least. Then, from prices by length,
+combinations worth a whole sequence are taken, a part at a time and in whole numbers; lengths that lag
+behind become dearer, and what is left goes where it fits best. Each piece finds its place from its number
+among the pieces of its length, without a shuffle of texts or ids.
 """
 
 from __future__ import annotations
 
-import base64
-import functools
 import os
 import zlib
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from billsift.llm.shared import Workspace
+from billsift.llm.tokens import byte_token_ids
 from billsift.sources.tables import read_table
 
 SEQUENCE = 1024
 END_ID = 2
-VOCABULARY = "byte_bpe_50k"
 SPECIAL = "<|endoftext|>"
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Of what a combination could take of the pieces left, the part taken at a time, and how fast prices move.
-PART, RATE = 0.8, 0.02
-#: Rounds of pricing before the rest goes where it fits best; the number that needs fewest sequences wins.
-ROUNDS = (1, 3, 10)
-#: Taken off every price, so that of equal fillings the one with fewer pieces is best and short pieces stay for the end.
-ITEM_PRICE = 0.003
-
-
-@functools.cache
-def _encoders(folder: str) -> tuple[tiktoken.Encoding, Tokenizer]:
-    """The vocabulary in two libraries: the faster one for all texts without a special token's name."""
-    with open(os.path.join(folder, f"{VOCABULARY}.tiktoken"), "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    fast = tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return fast, Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
+#: How fast prices move while the bound rises, and rounds without a rise after which they are settled.
+PRICE_RATE, PATIENCE = 0.5, 40
+#: How fast prices follow the pieces left while combinations are taken, and how often they do at most.
+RATE, PASSES = 0.05, 25
+#: Ways of rounding, of which the best is kept: how much less than a whole sequence a combination may be worth, what
+#: is taken off the price of every piece, so that short ones stay for the end, and the part of the pieces left that a
+#: combination takes at a time.
+ROUNDINGS = ((0.002, 0.0, 0.2), (0.01, 0.0, 0.2), (0.002, 0.01, 0.9))
 
 
 def token_ids(text: str | None, folder: str) -> bytes:
     """The text's token ids, then ``END_ID``, as little-endian 32-bit numbers."""
-    fast, full = _encoders(folder)
-    text = text or ""
-    ids = full.encode(text, add_special_tokens=False).ids if SPECIAL in text else fast.encode_ordinary(text)
-    ids.append(END_ID)
-    return array("I", ids).tobytes()
+    return array("I", [*byte_token_ids(text or "", folder, SPECIAL), END_ID]).tobytes()
 
 
-def _fillings(prices: np.ndarray, left: np.ndarray) -> list[int]:
-    """For each room, the length that the most valuable full filling takes next; 0 if none fills it."""
+def _fillings(prices: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """For each room what its most valuable filling is worth, and the length it takes next; 0 leaves one place free."""
     size = len(prices) - 1
-    lengths = np.flatnonzero(left)
-    best, choice = np.full(size + 1, -np.inf), [0] * (size + 1)
-    best[0] = 0
+    worth, choice, own = np.zeros(size + 1), [0] * (size + 1), prices[lengths]
     for room in range(int(lengths[0]), size + 1):
-        usable = lengths[: np.searchsorted(lengths, room, "right")]
-        values = (prices[usable] + best[room - usable])[::-1]
+        usable = int(np.searchsorted(lengths, room, "right"))
+        values = own[:usable] + worth[room - lengths[:usable]]
         k = int(values.argmax())
-        if values[k] > 0:
-            best[room], choice[room] = values[k], int(usable[len(usable) - 1 - k])
-    return choice
+        worth[room] = worth[room - 1]
+        if values[k] > worth[room] + 1e-12:
+            worth[room], choice[room] = values[k], int(lengths[k])
+    return worth, choice
+
+
+def fewest_sequences(histogram: np.ndarray) -> float:
+    """A number of sequences that no packing can go below, proved by prices.
+
+    No sequence holds pieces worth more than 1, so all pieces' worth is such a number. Lengths that no
+    combination worth a whole sequence holds become dearer until that no longer raises it.
+    """
+    size, lengths = len(histogram) - 1, np.flatnonzero(histogram)
+    prices = np.arange(size + 1) / size
+    best, waited = 0.0, 0
+    while len(lengths) and waited < PATIENCE:
+        worth, _ = _fillings(prices, lengths)
+        prices, worth = prices / worth[size], worth / worth[size]
+        bound = float(histogram @ prices)
+        waited = 0 if bound > best * 1.0001 else waited + 1
+        best = max(best, bound)
+        prices[lengths] *= np.exp(PRICE_RATE * (1 - prices[lengths] - worth[size - lengths]))
+    return best
 
 
 def _best_fit(left: list[int]) -> list[tuple[list[int], int]]:
@@ -102,35 +106,48 @@ def combinations(histogram: np.ndarray) -> list[tuple[list[int], int]]:
     """Combinations of lengths and how often each is used; together they hold every piece once.
 
     ``histogram[n]`` is the number of pieces of length ``n``; its last index is the room of a sequence.
+    Never more sequences than placing each piece where it fits best, longest first, would need.
     """
-    return min((_priced(histogram, rounds) for rounds in ROUNDS), key=lambda plan: sum(copies for _, copies in plan))
+    enough = fewest_sequences(histogram) + 1 - 1e-6
+    best = _best_fit(histogram.tolist())
+    for rounding in ROUNDINGS:
+        if _sequences(best) < enough:
+            break
+        best = min(best, _rounded(histogram, *rounding), key=_sequences)
+    return best
+
+
+def _sequences(plan: list[tuple[list[int], int]]) -> int:
+    return sum(copies for _, copies in plan)
 
 
-def _priced(histogram: np.ndarray, rounds: int) -> list[tuple[list[int], int]]:
-    size = len(histogram) - 1
-    left = histogram.tolist()
-    left[0] = 0
-    start = np.maximum(np.array(left), 1)
-    prices = np.arange(size + 1) / size - ITEM_PRICE
-    plan = []
-    for step in range(rounds):
+def _rounded(histogram: np.ndarray, slack: float, off: float, part: float, rate: float = RATE) -> list[tuple[list[int], int]]:
+    """Takes combinations that the prices call worth a whole sequence, then places the rest where it fits best."""
+    size, left, plan = len(histogram) - 1, histogram.tolist(), []
+    prices = np.arange(size + 1) / size
+    for _ in range(PASSES):
         if not any(left):
             break
-        choice = _fillings(prices, np.array(left))
-        for seed in range(size, 0, -1):
-            used, room = [seed], size - seed
-            while room and choice[room]:
-                used.append(choice[room])
-                room -= used[-1]
-            copies = min(left[length] // used.count(length) for length in used)
-            if room or not copies:
+        lengths = np.flatnonzero(left)
+        own = np.maximum(prices - off, 1e-9)
+        worth, choice = _fillings(own, lengths)
+        whole = own[lengths] + worth[size - lengths] >= (1 - slack) * worth[size]
+        for seed in lengths[whole][::-1].tolist():
+            if not left[seed]:
                 continue
-            copies = max(1, int(copies * PART)) if step < rounds - 1 else copies
-            for length in used:
-                left[length] -= copies
-            plan.append((used, copies))
-        lag = np.array(left) / start
-        prices *= np.exp(RATE * (lag - lag[histogram > 0].mean()))
+            used, room = [seed], size - seed
+            while room:
+                used += [choice[room]] if choice[room] else []
+                room -= choice[room] or 1
+            times = Counter(used)
+            copies = min(left[length] // n for length, n in times.items())
+            if copies:
+                copies = max(1, int(copies * part))
+                for length, n in times.items():
+                    left[length] -= copies * n
+                plan.append((used, copies))
+        lag = np.array(left) / np.maximum(histogram, 1)
+        prices = prices * np.exp(rate * (lag - np.average(lag, weights=histogram * np.arange(size + 1))))
     return plan + _best_fit(left)
 
 

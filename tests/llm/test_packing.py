@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from billsift.llm.packing import combinations, packed, token_ids
+from billsift.llm.packing import _best_fit, _rounded, combinations, fewest_sequences, packed, token_ids
 from billsift.llm.shared import Workspace
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -69,3 +69,35 @@ def test_few_sequences(low):
     assert (held == histogram).all()
     bound = -(-int((histogram * np.arange(1025)).sum()) // 1024)
     assert sum(copies for _, copies in plan) <= (bound * 1.01 if low == 1 else bound * 1.11)
+
+
+def sequences(plan):
+    return sum(copies for _, copies in plan)
+
+
+@pytest.mark.parametrize("low, high, most", [(340, 519, 24_860), (200, 400, 14_720), (1, 1024, 25_100), (513, 1024, 50_000)])
+def test_between_the_bound_and_plain_best_fit(low, high, most):
+    """Lengths of which best fit alone wastes room; the prices prove how few sequences could do."""
+    histogram = np.bincount(np.random.default_rng(1).integers(low, high + 1, 50_000), minlength=1025)
+    bound = fewest_sequences(histogram)
+    volume = (histogram @ np.arange(1025)) / 1024
+    found = sequences(combinations(histogram))
+    assert volume * 0.9999 <= bound <= found + 1e-6 <= 1e-6 + min(most, sequences(_best_fit(histogram.tolist())))
+
+
+def test_moving_prices_save_sequences():
+    """The same rounding with prices that stay as they are needs hundreds of sequences more."""
+    histogram = np.bincount(np.random.default_rng(1).integers(200, 401, 50_000), minlength=1025)
+    assert sequences(_rounded(histogram, 0.01, 0.0, 0.2)) + 300 < sequences(_rounded(histogram, 0.01, 0.0, 0.2, rate=0))
+
+
+def test_few_and_no_lengths():
+    assert combinations(np.zeros(1025, int)) == []
+    for length, n, most in ((1024, 7, 7), (1, 1025, 2), (513, 3, 3)):
+        assert sequences(combinations(np.bincount([length] * n, minlength=1025))) == most
+
+
+def test_a_text_of_two_million_blanks(spark):
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b"), (2, "c")], "doc_id long, text string")
+    found = packed(docs, Workspace(spark), FOLDER).collect()
+    assert sum(r.length for r in found if r.doc_id == 1) == len(reference_ids("a" + " " * 2_000_000 + "b"))
