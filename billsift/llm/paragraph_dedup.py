@@ -1,7 +1,7 @@
 """Paragraphs that repeat across documents, word for word or nearly, by MinHash banding.
 
-A paragraph is a line of at least ``MIN_WORDS`` words. Documents are read for the band keys first;
-only paragraphs that share a key with another one become rows, so unique text is never shuffled.
+A paragraph is a line of at least ``MIN_WORDS`` words. Documents are read once for the band keys, which
+are stored; only paragraphs that share a key with another one become rows, so unique text is never shuffled.
 """
 
 from __future__ import annotations
@@ -77,30 +77,31 @@ def repeated_paragraphs(docs: DataFrame, workspace: Workspace) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.where("doc_id is not null and text is not null")
 
-    def all_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for texts in text_slices(batch.column(0)):
-            yield _keys(*_paragraphs(texts)[5:])
-
-    repeated = repeated_keys(docs.select("text"), all_keys, workspace.path("keys"))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each slice of text, its paragraphs' places and digests, and all their band keys, as bytes."""
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for texts in text_slices(batch.column(1)):
-                row, line, start, end, n_words, shingles, cuts = _paragraphs(texts)
-                keys = _keys(shingles, cuts)
-                found = repeated.find_any(keys)[0]
-                each = found.reshape(-1, BANDS).sum(1)
-                own = each > 0
-                bands = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(each[own])].astype(np.int32)), pa.array(keys[found].view(np.int64)))
-                columns = [ids[texts.first_row + row], line, start, end, n_words, set_digests(shingles, cuts)]
-                yield pa.record_batch(
-                    [*(pa.array(x[own].astype(np.int64)) for x in columns), bands],
-                    ["doc_id", "paragraph", "start", "end", "n_words", "set_id", "bands"],
-                )
+                row, *columns, shingles, cuts = _paragraphs(texts)
+                places = np.array([ids[texts.first_row + row], *columns, set_digests(shingles, cuts)], np.int64)
+                yield pa.record_batch([[places.tobytes()], [_keys(shingles, cuts).tobytes()]], ["places", "keys"])
+
+    stored = workspace.table(docs.mapInArrow(profiles, "places binary, keys binary"), "profiles")
+    repeated = repeated_keys(
+        stored.select("keys"), lambda batch: (np.frombuffer(x.as_py(), np.uint64) for x in batch.column(0)), workspace.path("keys")
+    )
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places, packed in (pair for batch in batches for pair in zip(*batch.columns, strict=True)):
+            columns, keys = np.frombuffer(places.as_py(), np.int64).reshape(6, -1), np.frombuffer(packed.as_py(), np.uint64)
+            found = repeated.find_any(keys)[0]
+            each = found.reshape(-1, BANDS).sum(1)
+            own = each > 0
+            bands = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(each[own])].astype(np.int32)), pa.array(keys[found].view(np.int64)))
+            yield pa.record_batch([*(pa.array(x[own]) for x in columns), bands], ["doc_id", "paragraph", "start", "end", "n_words", "set_id", "bands"])
 
     schema = "doc_id long, paragraph long, start long, end long, n_words long, set_id long, bands array<long>"
-    found = workspace.table(docs.mapInArrow(rows, schema), "paragraphs")
+    found = workspace.table(stored.mapInArrow(rows, schema), "paragraphs")
     sets = found.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     sets = workspace.table(sets, "distinct")
 
