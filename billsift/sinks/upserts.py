@@ -1,44 +1,33 @@
 """A line table kept current per key: each batch of new versions replaces the lines of the keys it
 changes, and only those.
 
-The table is stored as snapshots, each in a folder of its own: ``versions`` (the current version of
-every key seen) and ``lines``. A merge reads the latest snapshot, writes the next one beside it and
-then claims the next number in a small commit log; readers take the highest number, so a merge that
-dies half way leaves the table as it was. If another merge has claimed the number meanwhile, the
-batch is merged again, into that merge's snapshot, so neither is lost. Older snapshots stay in place.
-
-Which version of a key is current is decided by a maximum over ordering columns. The stored
-version wins ties, so a late upload that is older than, or equal to, the current one changes
-nothing.
+The table is plain Parquet with a row for each version that was the newest of its key when it came:
+the key, the columns that order its versions, and the version's ``lines`` as an array. A merge only
+adds rows, and whoever reads takes the newest version of each key. So nothing that was written is
+ever touched again, a batch that was cut short or comes twice gives the same lines, and batches may
+come in any order or at the same time.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsift.plans.storage import create_once, numbered_files
-
-LOG = "_log"
-
+from billsift.plans.storage import checkpoint, exists
 
-def latest_snapshot(spark: SparkSession, base: str) -> tuple[int, str | None]:
-    """Number and folder of the latest committed snapshot under ``base``; 0 and None before the first merge."""
-    numbers = numbered_files(spark, f"{base}/{LOG}")
-    if not numbers:
-        return 0, None
-    return numbers[-1], f"{base}/{spark.read.text(f'{base}/{LOG}/{numbers[-1]}').first().value}"
+VERSIONS = "versions"
 
 
 def current_lines(spark: SparkSession, base: str, empty: DataFrame) -> DataFrame:
-    """The lines of the latest committed snapshot; ``empty`` (its schema) before the first merge."""
-    _, snapshot = latest_snapshot(spark, base)
-    if snapshot is None:
+    """The lines of each key's newest version, with the columns of ``empty``; none before the first merge."""
+    if not exists(spark, f"{base}/{VERSIONS}"):
         return empty.limit(0)
-    return spark.read.schema(empty.schema).parquet(f"{snapshot}/lines")
+    versions = spark.read.parquet(f"{base}/{VERSIONS}")
+    key, *rest = versions.columns
+    newest = versions.groupBy(key).agg(F.max(F.struct(*rest))["lines"].alias("lines"))
+    return newest.select(F.inline("lines")).select(*empty.columns)
 
 
 def merge_versions(
@@ -53,59 +42,25 @@ def merge_versions(
     """Merge one batch into the table under ``base``; True when a key changed.
 
     ``batch_versions`` holds at least ``key`` and ``order`` columns, possibly several rows per key;
-    the greatest ``order`` per key is that key's candidate. ``lines_of`` turns the winning rows
-    into their lines (it receives every column of ``batch_versions``); a winner without lines
-    removes the key's earlier lines.
+    the greatest ``order`` per key is that key's candidate, and the stored version wins ties.
+    ``lines_of`` turns the winning rows into their lines (it receives every column of
+    ``batch_versions``); a winner without lines removes the key's earlier lines.
     """
-    while True:
-        number, snapshot = latest_snapshot(spark, base)
-        name = f"snapshot-{uuid.uuid4().hex}"
-        if not _write_merged(spark, snapshot, f"{base}/{name}", batch_versions, key, order, lines_of, empty_lines):
-            return False
-        if create_once(spark, f"{base}/{LOG}/{number + 1}", name):
-            return True
-
-
-def _write_merged(
-    spark: SparkSession,
-    snapshot: str | None,
-    target: str,
-    batch_versions: DataFrame,
-    key: str,
-    order: Sequence[str],
-    lines_of: Callable[[DataFrame], DataFrame],
-    empty_lines: DataFrame,
-) -> bool:
-    """Writes the snapshot that the batch makes of an earlier one; False when no key changed."""
-    cols = [key, *order]
-    candidates = batch_versions.groupBy(key).agg(
-        F.max(F.struct(*order, F.lit(0).alias("_stored"))).alias("_v")
-    )
-    if snapshot is None:
-        stored = spark.createDataFrame([], candidates.schema)
-        old_lines = empty_lines.limit(0)
-    else:
-        stored = spark.read.parquet(f"{snapshot}/versions").select(
-            key, F.struct(*order, F.lit(1).alias("_stored")).alias("_v")
-        )
-        old_lines = spark.read.schema(empty_lines.schema).parquet(f"{snapshot}/lines")
-    merged = candidates.unionByName(stored).groupBy(key).agg(F.max("_v").alias("_v"))
-    # The new versions are written first, flagged where the batch won; the changed keys are then
-    # read back from that snapshot instead of being computed a second time.
-    merged.select(
-        key, *[F.col(f"_v.{c}").alias(c) for c in order], (F.col("_v._stored") == 0).alias("changed")
-    ).write.parquet(f"{target}/versions")
-    changed = (
-        spark.read.parquet(f"{target}/versions").where(F.col("changed")).select(*cols)
-    )
+    versions = batch_versions.select(key, F.struct(*order, F.lit(0).alias("stored")).alias("_v"))
+    if exists(spark, f"{base}/{VERSIONS}"):
+        stored = spark.read.parquet(f"{base}/{VERSIONS}")
+        versions = versions.unionByName(stored.select(key, F.struct(*order, F.lit(1).alias("stored")).alias("_v")))
+    newest = versions.groupBy(key).agg(F.max("_v").alias("_v")).where("_v.stored = 0")
+    # Names of their own, as these columns meet the batch's again.
+    changed = checkpoint(newest.select(F.col(key).alias(f"_new_{key}"), *(F.col("_v")[c].alias(f"_new_{c}") for c in order)))
     if changed.isEmpty():
         return False
     # Rows equal in key and order give the same lines; one of them is kept. NULL order values
     # (a NULL text) match NULL.
-    same = [batch_versions[c].eqNullSafe(changed[c]) for c in cols]
+    same = [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in (key, *order)]
     winners = batch_versions.join(changed, same, "left_semi").dropDuplicates([key])
-    new_lines = old_lines.join(changed.select(key), key, "left_anti").unionByName(
-        lines_of(winners).select(*empty_lines.columns)
-    )
-    new_lines.write.parquet(f"{target}/lines")
+    lines = lines_of(winners).select(F.col(key).alias("_key"), F.struct(*empty_lines.columns).alias("_line"))
+    lines = lines.groupBy("_key").agg(F.collect_list("_line").alias("lines"))
+    merged = changed.join(lines, F.col(f"_new_{key}").eqNullSafe(F.col("_key")), "left")
+    merged.select(*(F.col(f"_new_{c}").alias(c) for c in (key, *order)), "lines").write.mode("append").parquet(f"{base}/{VERSIONS}")
     return True

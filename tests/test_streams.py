@@ -183,3 +183,24 @@ def test_a_merge_that_another_overtakes_keeps_both_batches(spark, tmp_path):
     assert UJ.upserts.merge_versions(spark, base, batch, "k", ["t"], lines_of, empty)
     assert bag(UJ.upserts.current_lines(spark, base, empty)) == bag(spark.createDataFrame([("a", 1), ("b", 1), ("c", 5)], schema))
     assert not UJ.upserts.merge_versions(spark, base, batch, "k", ["t"], lines_of, empty)
+
+
+def test_a_merge_leaves_earlier_files_alone_and_may_come_twice(spark, tmp_path):
+    base, schema = str(tmp_path / "lines"), "k string, t int"
+    empty = spark.createDataFrame([], schema)
+
+    def merge(*rows, lines_of=lambda winners: winners):
+        return UJ.upserts.merge_versions(spark, base, spark.createDataFrame(rows, schema), "k", ["t"], lines_of, empty)
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "lines" / "versions").glob("part-*")}
+
+    assert merge(("a", 1), ("b", 1), (None, 3))
+    before = files()
+    assert merge(("a", 2))
+    assert before.items() <= files().items()
+    # The files of a merge whose success was never noticed are there twice.
+    spark.read.parquet(f"{base}/versions").where("k = 'a'").write.mode("append").parquet(f"{base}/versions")
+    assert bag(UJ.upserts.current_lines(spark, base, empty)) == bag(spark.createDataFrame([("a", 2), ("b", 1), (None, 3)], schema))
+    assert merge(("b", 2), lines_of=lambda winners: winners.limit(0))
+    assert bag(UJ.upserts.current_lines(spark, base, empty)) == bag(spark.createDataFrame([("a", 2), (None, 3)], schema))
