@@ -6,6 +6,8 @@ them under the output root (see ``billsift.plans.storage``) and return what they
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from billsift.plans.storage import checkpoint, output_path
 from billsift.sinks import writers as W
 from billsift.sources import pages as P
 from billsift.sources import tables
-from billsift.sources.files import select_pdf_files
+from billsift.sources.files import scan_documents, select_pdf_files
 
 FILE_KEYS = ("file_id", "path")
 
@@ -70,6 +72,31 @@ def _standard_records(spark: SparkSession, tables_dir: str, keys=FILE_KEYS) -> D
     return I.extract_invoices(docs, STANDARD, (*keys, "used_ocr", "error"))
 
 
+def _write_lines_and_issues(records: DataFrame, base: str, keys: tuple[str, ...], issue_key: str) -> DataFrame:
+    """Consolidated lines of stored records, replacing any earlier table, with their issues alongside."""
+    W.write_table(extraction_issues(records, [issue_key], error_col="error", ocr_col="used_ocr"), f"{base}/issues")
+    return W.write_consolidated(I.invoice_lines(records, STANDARD, keys), f"{base}/lines")
+
+
+def pdf_folder_to_lines(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    decoder: Callable[[bytes], Sequence[str]],
+    recogniser: Callable[[bytes], Sequence[str]],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Every PDF under ``folder`` to one table of billed lines under ``target``, with its issues alongside.
+
+    ``decoder`` and ``recogniser`` give a file's page texts from its bytes, by whatever PDF and OCR
+    libraries the cluster has; scans are recognised only where the whole text layer is blank, spread over
+    ``partitions`` tasks. A file that cannot be read becomes an issue, and the others go on.
+    """
+    docs = P.documents_with_fallback_using(scan_documents(spark, folder), decoder, recogniser, ("path",), partitions=partitions)
+    records = checkpoint(I.extract_invoices(docs, STANDARD, ("path", "used_ocr", "error")))
+    return _write_lines_and_issues(records, target, ("path",), "path")
+
+
 def consolidate_invoices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: every uploaded invoice PDF to one table of billed lines, 22 standard columns.
 
@@ -77,11 +104,7 @@ def consolidate_invoices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     (replacing any earlier table) and the per-file issues written alongside.
     """
     records = checkpoint(_standard_records(spark, tables_dir))
-    lines = I.invoice_lines(records, STANDARD, FILE_KEYS)
-    issues = extraction_issues(records, ["file_id"], error_col="error", ocr_col="used_ocr")
-    base = output_path(spark, "consolidate_invoices")
-    W.write_table(issues, f"{base}/issues")
-    return W.write_consolidated(lines, f"{base}/lines")
+    return _write_lines_and_issues(records, output_path(spark, "consolidate_invoices"), FILE_KEYS, "file_id")
 
 
 def consolidate_invoices_compact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
