@@ -13,7 +13,7 @@ from billsift.functions import items as L
 from billsift.operators.profiles import STANDARD
 from billsift.plans import duckdb_rules as DR
 from billsift.plans import report_jobs
-from billsift.plans.storage import output_path
+from billsift.plans.storage import checkpoint, output_path
 from billsift.sinks import writers as W
 from billsift.sources import tables
 from billsift.sources.files import select_pdf_files
@@ -21,6 +21,7 @@ from billsift.sources import pages as P
 from billsift.tagger import annotations as A
 from billsift.tagger import model as M
 from billsift.tagger import registry as R
+from billsift.tagger import rule_examples as X
 from billsift.tagger import tokens as TK
 
 KEY = "example_id"
@@ -233,6 +234,23 @@ def tagger_confusion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def label_invoices_by_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annotated examples from current invoices that the rules read completely, written as a table; their spans."""
+    examples = X.rule_examples(report_jobs.current_texts(spark, tables_dir))
+    return X.example_spans(W.write_table(examples, output_path(spark, "label_invoices_by_rules", "examples")))
+
+
+def complete_invoice_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header fields of every current invoice: the rules' value, else that of a tagger which learned from invoices the rules read well."""
+    base = output_path(spark, "complete_invoice_headers")
+    texts = checkpoint(report_jobs.current_texts(spark, tables_dir))
+    examples = W.write_table(X.rule_examples(texts), f"{base}/examples")
+    M.save(spark, M.train(R.training_examples(examples)), f"{base}/tagger")
+    values = checkpoint(X.header_values(texts))
+    lacking = values.where(F.exists("fields", lambda f: f["value"].isNull()))
+    return X.completed_headers(values, M.extract_entities(M.load(spark, f"{base}/tagger"), lacking, "doc_id"))
+
+
 # SQL (DuckDB, tables as views under their names) stating what the annotation jobs return. Spans
 # are compared pairwise within their example, which holds a few dozen at most.
 _LABELS = ", ".join(DR.q(label) for label in A.LABELS)
