@@ -1,15 +1,17 @@
-"""Scoring texts with an interpolated modified Kneser-Ney bigram model.
+"""Scoring texts with an interpolated modified Kneser-Ney model of word sequences.
 
-Spark counts words and word pairs; the counts lie in shared storage as sorted arrays of hashes that
-workers map into memory, so the model may outgrow any worker's memory. A pair's range is that of its
-first word, where the totals behind the interpolation weight are known too.
+Spark counts words and sequences of up to ``order`` words; the counts lie in shared storage as sorted
+arrays of hashes that workers map into memory, so the model may outgrow any worker's memory. Sequences
+are dealt by the hash of all their words, so those after a common word spread over all ranges; what
+follows a context is added up from there.
 
-A text's tokens are its words, blanks apart and A-Z in lower case, then one end token.
+A text's tokens are its words, blanks apart and A-Z in lower case, then one end token. As many start
+marks as a sequence has words before its last stand before the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,30 +19,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsift.llm.shared import (
-    PACKED_SCHEMA,
-    KeyStore,
-    Workspace,
-    combined,
-    gathered,
-    merge_ranges,
-    packed_rows,
-    range_bits,
-    save_arrays,
-    unpack,
-)
+from billsift.llm.shared import KeyStore, Workspace, gathered, pack, range_bits, save_arrays, unpack
 from billsift.llm.words import BLANKS, Texts, mixed, text_slices, words_of
 from billsift.sources.tables import read_table
 
-#: Stand for the start of a text (a context only) and its end (a token).
+#: Stand for the start of a text (never predicted) and its end (a token).
 BEGIN, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 #: Bytes of text scored at a time, and tokens that a task counts before it sends their counts.
 SLICE, COUNTED_TOKENS = 2 << 20, 2_000_000
+#: Words in the longest sequences counted, unless the caller names another number.
+ORDER = 2
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
+#: Arrays of one range of keys. ``part`` says what they hold; ``having`` is set where ``part`` is "sizes".
+_SENT = "part string, range int, arrays array<binary>, size long, having array<long>"
+_SENT_ARROW = pa.schema(
+    [
+        ("part", pa.string()),
+        ("range", pa.int32()),
+        ("arrays", pa.list_(pa.binary())),
+        ("size", pa.int64()),
+        ("having", pa.list_(pa.int64())),
+    ]
+)
+
 
-def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens, of the token before each, and where each text's tokens begin."""
+def sequences_of(texts: Texts, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the words of each token's sequence, the token's own last, and where each text's tokens begin."""
     words = words_of(texts, BLANKS)
     n = len(texts)
     firsts = words.firsts[:-1] + np.arange(n)
@@ -50,16 +55,54 @@ def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inner[ends] = False
     tokens[inner] = words.hashes
     tokens[ends] = END
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[firsts] = BEGIN
-    return tokens, before, firsts
+    columns = [tokens]
+    for _ in range(order - 1):
+        before = np.empty_like(tokens)
+        before[1:] = columns[0][:-1]
+        before[firsts] = BEGIN
+        columns.insert(0, before)
+    return columns, firsts
+
+
+def sequence_keys(words: list[np.ndarray]) -> np.ndarray:
+    """A hash of each sequence; that of a single word is the word's own."""
+    keys = words[0]
+    for word in words[1:]:
+        keys = mixed(keys * _FACTOR + word)
+    return keys
+
+
+def summed(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct keys in order, a place where each was, and the sums of its values in each column."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[first], order[first], [np.add.reduceat(column[order], first) for column in columns]
+
 
+def sent(part: str, keys: np.ndarray, columns: list[np.ndarray], bits: int) -> pa.RecordBatch:
+    """A row for each range of keys; in it, rows are in the order of the first column, which packs best."""
+    shift = np.uint64(64 - bits)
+    order = np.argsort((keys >> shift << shift) | (columns[0] >> np.uint64(bits)))
+    ranges = (keys >> shift)[order].astype(np.int32)
+    first = np.flatnonzero(np.r_[True, ranges[1:] != ranges[:-1]])
+    ends = np.r_[first[1:], len(keys)]
+    columns = [column[order] for column in columns]
+    arrays = [[pack(column[a:b]) for column in columns] for a, b in zip(first, ends, strict=True)]
+    n = len(first)
+    return pa.record_batch([[part] * n, ranges[first], arrays, ends - first, [None] * n], schema=_SENT_ARROW)
 
-def pair_keys(before: np.ndarray, tokens: np.ndarray, bits: int) -> np.ndarray:
-    """A key for each pair that lies in the range of its first word."""
-    inside = mixed(before * _FACTOR + tokens) >> np.uint64(bits)
-    return inside | (before & ~np.uint64((1 << (64 - bits)) - 1))
+
+def received(table: pa.Table, n_hashes: int) -> list[np.ndarray]:
+    """The columns of a range's rows, joined: first hashes, then counts."""
+    rows = list(zip(table["arrays"].to_pylist(), table["size"].to_pylist(), strict=True))
+    kinds = [np.uint64 if k < n_hashes else np.int64 for k in range(len(rows[0][0]))]
+    return [np.concatenate([unpack(arrays[k], n, kind) for arrays, n in rows]) for k, kind in enumerate(kinds)]
+
+
+def having(counts: np.ndarray) -> list[int]:
+    """How many counts there are, their sum, and how many are 1, 2, 3 and 4."""
+    return [len(counts), int(counts.sum()), *(int((counts == k).sum()) for k in (1, 2, 3, 4))]
 
 
 def discounts(having: np.ndarray) -> np.ndarray:
@@ -72,126 +115,138 @@ def discounts(having: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class BigramModel:
-    """Counts in shared storage, and the few numbers that hold for all of them."""
+class Level:
+    """Sequences of one length: their counts, and for each context the sum of counts and how many are 1, 2 and more."""
+
+    sequences: KeyStore
+    contexts: KeyStore
+    off: np.ndarray
+
+
+@dataclass
+class NgramModel:
+    """Counts in shared storage, and the few numbers that hold for all of them; ``levels`` begin with word pairs."""
 
     words: KeyStore
     followed: KeyStore
-    pairs: KeyStore
-    contexts: KeyStore
-    bits: int
+    levels: list[Level]
     n_tokens: int
     n_words: int
     n_pairs: int
-    pair_off: np.ndarray
     word_off: np.ndarray
     word_rest: float
 
+    @property
+    def order(self) -> int:
+        return len(self.levels) + 1
+
     def word_probability(self, preceded: np.ndarray) -> np.ndarray:
         """Of words by the number of different tokens they follow; 0 for unknown words."""
         n = max(1, self.n_pairs)
         return np.maximum(preceded - self.word_off[np.minimum(preceded, 3)], 0) / n + self.word_rest / (self.n_words + 1)
 
-    def log10_probabilities(self, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of each token after the one before it; and each token's count in training."""
-        both, where = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        token, context = where[: len(tokens)], where[len(tokens) :]
-        lower = self.word_probability(self.followed.find(both)[1][0].astype(np.int64))[token]
-        _, (total, ones, twos, more) = self.contexts.find(both)
-        rest = self.pair_off[1] * ones + self.pair_off[2] * twos + self.pair_off[3] * more
-        seen = total > 0
-        rest, total = np.where(seen, rest, 1.0), np.where(seen, total, 1)
-        count = self.pairs.find_any(pair_keys(before, tokens, self.bits))[1][0].astype(np.int64)
-        own = np.maximum(count - self.pair_off[np.minimum(count, 3)], 0)
-        return np.log10((own + rest[context] * lower) / total[context]), self.words.find(both)[1][0][token]
-
-
-def train(docs: DataFrame, workspace: Workspace) -> BigramModel:
-    """The model of all rows of ``docs`` (column ``text``; null is an empty text)."""
+    def log10_probabilities(self, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Of the last word of each sequence after those before it; and that word's count in training."""
+        words, token = np.unique(columns[-1], return_inverse=True)
+        chance = self.word_probability(self.followed.find(words)[1][0])[token]
+        for length, level in enumerate(self.levels, 2):
+            keys = sequence_keys(columns[-length:-1])
+            contexts, where = np.unique(keys, return_inverse=True)
+            seen, (total, ones, twos, more) = level.contexts.find(contexts)
+            rest = np.where(seen, level.off[1] * ones + level.off[2] * twos + level.off[3] * more, 1.0)
+            total = np.where(seen, total, 1)
+            count = level.sequences.find_any(sequence_keys([keys, columns[-1]]))[1][0].astype(np.int64)
+            own = np.maximum(count - level.off[np.minimum(count, 3)], 0)
+            chance = (own + rest[where] * chance) / total[where]
+        return np.log10(chance), self.words.find(words)[1][0][token]
+
+
+def store(rows: DataFrame, folder: str, bits: int, n_counts: int = 1) -> tuple[KeyStore, np.ndarray]:
+    """Adds up the counts of each key and saves them; also returns ``having`` of the first counts."""
+
+    def merge(_key: tuple, table: pa.Table) -> pa.Table:
+        number = table["range"][0].as_py()
+        keys, *counts = received(table, 1)
+        keys, _, counts = summed(keys, counts)
+        save_arrays(folder, number, (keys, *counts))
+        return pa.table({"range": pa.array([number], pa.int32()), "having": [having(counts[0])]})
+
+    found = rows.groupBy("range").applyInArrow(merge, "range int, having array<long>").collect()
+    sizes = np.array([r["having"] for r in found], np.int64).reshape(-1, 6).sum(0)
+    return KeyStore(folder, bits, sorted(r["range"] for r in found), (np.int64,) * n_counts), sizes
+
+
+def merging(length: int, folder: str, bits: int, kind: type) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Saves a range's sequences; returns what follows each context, and the sequences without their first words.
+
+    A shorter sequence counts once for each different word before it.
+    """
+
+    def merge(_key: tuple, table: pa.Table) -> pa.Table:
+        number = table["range"][0].as_py()
+        *words, counts = received(table, length)
+        keys, at, (counts,) = summed(sequence_keys(words), [counts])
+        save_arrays(folder, number, (keys, counts.astype(kind)))
+        words = [word[at] for word in words]
+        follow = [counts, *(x.astype(np.int64) for x in (counts == 1, counts == 2, counts > 2))]
+        contexts, _, follow = summed(sequence_keys(words[:-1]), follow)
+        shorter, at, times = summed(sequence_keys(words[1:]), [np.ones(len(keys), np.int64)])
+        sizes = pa.record_batch([["sizes"], [number], [[]], [0], [having(counts)]], schema=_SENT_ARROW)
+        return pa.Table.from_batches(
+            [
+                sizes,
+                sent("contexts", contexts, [contexts, *follow], bits),
+                sent("shorter", shorter, [*(word[at] for word in words[1:]), *times], bits),
+            ]
+        )
+
+    return merge
+
+
+def train(docs: DataFrame, workspace: Workspace, order: int = ORDER) -> NgramModel:
+    """The model of all rows of ``docs`` (column ``text``; null is an empty text), from sequences of ``order`` words.
+
+    Each word more takes the room of all different sequences of that length, about as many as the
+    corpus has words from triples on.
+    """
+    if order < 2:
+        raise ValueError(f"A sequence has two words at least, not {order}")
     docs = docs.select(F.col("text").cast("string").alias("text"))
     bits = range_bits(docs)
 
-    def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (texts for batch in batches for texts in text_slices(batch.column(0)))
-        for tokens in gathered((tokens_of(texts)[0] for texts in slices), COUNTED_TOKENS):
-            keys, counts = combined(tokens, None, np.add)
-            yield packed_rows(keys, counts.astype(np.int64), bits)
-
-    def add(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        return combined(keys, counts, np.add)
-
-    def save(name: str, rows: DataFrame) -> tuple[KeyStore, float]:
-        ranges = merge_ranges(rows, workspace.path(name), np.int64, add)
-        return KeyStore(workspace.path(name), bits, [r for r, _ in ranges], (np.int64,)), sum(t for _, t in ranges)
-
-    words, n_tokens = save("words", docs.mapInArrow(send_words, PACKED_SCHEMA))
-
-    def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (texts for batch in batches for texts in text_slices(batch.column(0)))
-        for both in gathered((np.stack(tokens_of(texts)[:2], 1) for texts in slices), COUNTED_TOKENS):
-            before, tokens, counts = distinct_pairs(both[:, 1], both[:, 0], np.ones(len(both), np.int64))
-            rows = packed_rows(before, counts, bits)
-            sizes = rows["size"].to_pylist()
-            parts = zip(np.cumsum(sizes), sizes, strict=True)
-            second = [pa.compress(tokens[end - n : end].tobytes(), "zstd", asbytes=True) for end, n in parts]
-            yield rows.append_column("seconds", pa.array(second, pa.binary()))
-
-    pairs_folder, contexts_folder = workspace.path("pairs"), workspace.path("contexts")
-
-    def merge_pairs(_key: tuple, table: pa.Table) -> pa.Table:
-        """Saves a range's pairs and contexts; returns how many contexts each word follows, and counts of counts."""
-        number, sizes = table["range"][0].as_py(), table["size"].to_pylist()
-        column = lambda name: [x.as_py() for x in table[name]]
-        before = np.concatenate([unpack(x, n, np.uint64) for x, n in zip(column("keys"), sizes, strict=True)])
-        counts = np.concatenate([unpack(x, n, np.int64) for x, n in zip(column("values"), sizes, strict=True)])
-        tokens = np.concatenate([np.frombuffer(pa.decompress(x, 8 * n, "zstd", asbytes=True), np.uint64) for x, n in zip(column("seconds"), sizes, strict=True)])
-        before, tokens, counts = distinct_pairs(before, tokens, counts)
-        keys = pair_keys(before, tokens, bits)
-        order = np.argsort(keys)
-        save_arrays(pairs_folder, number, (keys[order], counts[order].astype(np.uint32)))
-        first = np.flatnonzero(np.r_[True, before[1:] != before[:-1]])
-        having = [np.add.reduceat(x, first) for x in (counts, counts == 1, counts == 2, counts > 2)]
-        save_arrays(contexts_folder, number, (before[first], *(x.astype(np.int64) for x in having)))
-        rows = packed_rows(*(lambda w, c: (w, c.astype(np.int64)))(*combined(tokens, None, np.add)), bits)
-        stats = [[number, len(counts), *((counts == k).sum() for k in (1, 2, 3, 4))]] + [None] * (rows.num_rows - 1)
-        return pa.Table.from_batches([rows.append_column("stats", pa.array(stats, pa.list_(pa.int64())))])
-
-    sent = docs.mapInArrow(send_pairs, PACKED_SCHEMA + ", seconds binary")
-    merged = workspace.table(sent.groupBy("range").applyInArrow(merge_pairs, PACKED_SCHEMA + ", stats array<long>"), "preceded")
-    stats = np.array([r.stats for r in merged.where("stats is not null").select("stats").collect()], np.int64).reshape(-1, 6)
-    followed, n_pairs = save("followed", merged.drop("stats"))
-    ranges = sorted(stats[:, 0].tolist())
-
-    def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch.column(0).to_pylist():
-                values = followed.array(number, 1)
-                yield pa.record_batch([[len(values)], *([int((values == k).sum())] for k in (1, 2, 3, 4))], [*"nabcd"])
-
-    numbers = workspace.spark.createDataFrame([(r,) for r in followed.ranges], "range int")
-    each = numbers.mapInArrow(counts_of, "n long, a long, b long, c long, d long")
-    n, *having = (x or 0 for x in each.agg(*(F.sum(c) for c in "nabcd")).first())
-    word_off = discounts(np.array(having, float))
-    rest = word_off[1] * having[0] + word_off[2] * having[1] + word_off[3] * (n - having[0] - having[1])
-    return BigramModel(
-        words, followed,
-        KeyStore(pairs_folder, bits, ranges, (np.uint32,)), KeyStore(contexts_folder, bits, ranges, (np.int64,) * 4),
-        bits, int(n_tokens), n, int(n_pairs), discounts(stats[:, 2:].sum(0).astype(float)), word_off,
-        rest / n_pairs if n_pairs else 1.0,
+    def counted(length: int) -> DataFrame:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            slices = (texts for batch in batches for texts in text_slices(batch.column(0)))
+            for held in gathered((np.stack(sequences_of(texts, length)[0], 1) for texts in slices), COUNTED_TOKENS):
+                words = list(np.ascontiguousarray(held.T))
+                keys, at, times = summed(sequence_keys(words), [np.ones(len(held), np.int64)])
+                yield sent("sequences", keys, [*(word[at] for word in words), *times], bits)
+
+        return docs.mapInArrow(send, _SENT)
+
+    words, (_, n_tokens, *_) = store(counted(1), workspace.path("words"), bits)
+    kind = np.uint32 if n_tokens < 1 << 32 else np.int64  # no sequence is there more often than there are tokens
+    levels = []
+    rows = counted(order)
+    for length in range(order, 1, -1):
+        folder = workspace.path(f"sequences-{length}")
+        merge = merging(length, folder, bits, kind)
+        merged = workspace.table(rows.groupBy("range").applyInArrow(merge, _SENT), f"merged-{length}")
+        found = merged.where("part = 'sizes'").select("range", "having").collect()
+        sizes = np.array([r["having"] for r in found], np.int64).reshape(-1, 6).sum(0)
+        contexts, _ = store(merged.where("part = 'contexts'"), workspace.path(f"contexts-{length}"), bits, 4)
+        sequences = KeyStore(folder, bits, sorted(r["range"] for r in found), (kind,))
+        levels.insert(0, Level(sequences, contexts, discounts(sizes[2:].astype(float))))
+        rows = merged.where("part = 'shorter'")
+    followed, (n_words, n_pairs, *low) = store(rows, workspace.path("followed"), bits)
+    word_off = discounts(np.array(low, float))
+    rest = word_off[1] * low[0] + word_off[2] * low[1] + word_off[3] * (n_words - low[0] - low[1])
+    return NgramModel(
+        words, followed, levels, int(n_tokens), int(n_words), int(n_pairs), word_off, rest / n_pairs if n_pairs else 1.0
     )
 
 
-def distinct_pairs(before: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Pairs in order, each once, with the sum of its counts."""
-    order = np.lexsort((tokens, before))
-    before, tokens = before[order], tokens[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (before[1:] != before[:-1]) | (tokens[1:] != tokens[:-1])
-    first = np.flatnonzero(new)
-    return before[first], tokens[first], np.add.reduceat(counts[order], first) if len(first) else counts
-
-
-def score(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Log10 probability of each text under the model, and under word frequencies plus one.
 
     Takes ``doc_id`` and ``text``, other columns are ignored; a null text is empty, and an empty one
@@ -202,12 +257,12 @@ def score(docs: DataFrame, model: BigramModel) -> DataFrame:
         all_base = np.log10(model.n_tokens + model.n_words + 1)
         for batch in batches:
             for texts in text_slices(batch.column(1), SLICE):
-                tokens, before, firsts = tokens_of(texts)
-                logs, counts = model.log10_probabilities(tokens, before)
+                columns, firsts = sequences_of(texts, model.order)
+                logs, counts = model.log10_probabilities(columns)
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(texts.first_row, len(texts)),
-                        pa.array(np.diff(np.r_[firsts, len(tokens)])),
+                        pa.array(np.diff(np.r_[firsts, len(logs)])),
                         pa.array(np.add.reduceat((counts > 0).astype(np.int64), firsts)),
                         pa.array(np.add.reduceat(np.log10(counts + 1.0) - all_base, firsts)),
                         pa.array(np.add.reduceat(logs, firsts)),
@@ -224,11 +279,11 @@ def held_out(folds: int, fold: int) -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-def score_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_documents_job(spark: SparkSession, tables_dir: str, order: int = ORDER) -> DataFrame:
     """Every document's log probability under a model of six sevenths of them."""
     docs = read_table(spark, tables_dir, "documents")
     workspace = Workspace(spark)
-    model = train(docs.where(~held_out(7, 2)), workspace)
+    model = train(docs.where(~held_out(7, 2)), workspace, order)
     return workspace.finish(
         score(docs, model).select(
             "doc_id",
