@@ -125,10 +125,13 @@ class Level:
 
 @dataclass
 class NgramModel:
-    """Counts in shared storage, and the few numbers that hold for all of them; ``levels`` begin with word pairs."""
+    """Counts in shared storage, and the few numbers that hold for all of them.
+
+    ``words`` holds how many different tokens each word follows and how often it is there; ``levels``
+    begin with word pairs.
+    """
 
     words: KeyStore
-    followed: KeyStore
     levels: list[Level]
     n_tokens: int
     n_words: int
@@ -148,7 +151,8 @@ class NgramModel:
     def log10_probabilities(self, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Of the last word of each sequence after those before it; and that word's count in training."""
         words, token = np.unique(columns[-1], return_inverse=True)
-        chance = self.word_probability(self.followed.find(words)[1][0])[token]
+        _, (preceded, times) = self.words.find(words)
+        chance = self.word_probability(preceded)[token]
         for length, level in enumerate(self.levels, 2):
             keys = sequence_keys(columns[-length:-1])
             contexts, where = np.unique(keys, return_inverse=True)
@@ -158,39 +162,40 @@ class NgramModel:
             count = level.sequences.find_any(sequence_keys([keys, columns[-1]]))[1][0].astype(np.int64)
             own = np.maximum(count - level.off[np.minimum(count, 3)], 0)
             chance = (own + rest[where] * chance) / total[where]
-        return np.log10(chance), self.words.find(words)[1][0][token]
+        return np.log10(chance), times[token]
 
 
-def store(rows: DataFrame, folder: str, bits: int, n_counts: int = 1) -> tuple[KeyStore, np.ndarray]:
-    """Adds up the counts of each key and saves them; also returns ``having`` of the first counts."""
+def store(rows: DataFrame, folder: str, bits: int, n_counts: int) -> tuple[KeyStore, np.ndarray]:
+    """Adds up the counts of each key and saves them; also returns ``having`` of each column of counts."""
 
     def merge(_key: tuple, table: pa.Table) -> pa.Table:
         number = table["range"][0].as_py()
         keys, *counts = received(table, 1)
         keys, _, counts = summed(keys, counts)
         save_arrays(folder, number, (keys, *counts))
-        return pa.table({"range": pa.array([number], pa.int32()), "having": [having(counts[0])]})
+        return pa.table({"range": pa.array([number], pa.int32()), "having": [[having(x) for x in counts]]})
 
-    found = rows.groupBy("range").applyInArrow(merge, "range int, having array<long>").collect()
-    sizes = np.array([r["having"] for r in found], np.int64).reshape(-1, 6).sum(0)
+    found = rows.groupBy("range").applyInArrow(merge, "range int, having array<array<long>>").collect()
+    sizes = np.array([r["having"] for r in found], np.int64).reshape(-1, n_counts, 6).sum(0)
     return KeyStore(folder, bits, sorted(r["range"] for r in found), (np.int64,) * n_counts), sizes
 
 
 def merging(length: int, folder: str, bits: int, kind: type) -> Callable[[tuple, pa.Table], pa.Table]:
     """Saves a range's sequences; returns what follows each context, and the sequences without their first words.
 
-    A shorter sequence counts once for each different word before it.
+    A shorter sequence counts once for each different word before it; how often it is there stays beside that.
     """
 
     def merge(_key: tuple, table: pa.Table) -> pa.Table:
         number = table["range"][0].as_py()
-        *words, counts = received(table, length)
-        keys, at, (counts,) = summed(sequence_keys(words), [counts])
+        columns = received(table, length)
+        words = columns[:length]
+        keys, at, (counts, *times) = summed(sequence_keys(words), columns[length:])
         save_arrays(folder, number, (keys, counts.astype(kind)))
         words = [word[at] for word in words]
         follow = [counts, *(x.astype(np.int64) for x in (counts == 1, counts == 2, counts > 2))]
         contexts, _, follow = summed(sequence_keys(words[:-1]), follow)
-        shorter, at, times = summed(sequence_keys(words[1:]), [np.ones(len(keys), np.int64)])
+        shorter, at, times = summed(sequence_keys(words[1:]), [np.ones(len(keys), np.int64), *(times or [counts])])
         sizes = pa.record_batch([["sizes"], [number], [[]], [0], [having(counts)]], schema=_SENT_ARROW)
         return pa.Table.from_batches(
             [
@@ -214,20 +219,17 @@ def train(docs: DataFrame, workspace: Workspace, order: int = ORDER) -> NgramMod
     docs = docs.select(F.col("text").cast("string").alias("text"))
     bits = range_bits(docs)
 
-    def counted(length: int) -> DataFrame:
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            slices = (texts for batch in batches for texts in text_slices(batch.column(0)))
-            for held in gathered((np.stack(sequences_of(texts, length)[0], 1) for texts in slices), COUNTED_TOKENS):
-                words = list(np.ascontiguousarray(held.T))
-                keys, at, times = summed(sequence_keys(words), [np.ones(len(held), np.int64)])
-                yield sent("sequences", keys, [*(word[at] for word in words), *times], bits)
-
-        return docs.mapInArrow(send, _SENT)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (texts for batch in batches for texts in text_slices(batch.column(0)))
+        for held in gathered((np.stack(sequences_of(texts, order)[0], 1) for texts in slices), COUNTED_TOKENS):
+            words = list(np.ascontiguousarray(held.T))
+            keys, at, times = summed(sequence_keys(words), [np.ones(len(held), np.int64)])
+            yield sent("sequences", keys, [*(word[at] for word in words), *times], bits)
 
-    words, (_, n_tokens, *_) = store(counted(1), workspace.path("words"), bits)
-    kind = np.uint32 if n_tokens < 1 << 32 else np.int64  # no sequence is there more often than there are tokens
+    most = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) / 2 + 2)).first()[0] or 0
+    kind = np.uint32 if most < 1 << 32 else np.int64  # no sequence is there more often than there are tokens
     levels = []
-    rows = counted(order)
+    rows = docs.mapInArrow(send, _SENT)
     for length in range(order, 1, -1):
         folder = workspace.path(f"sequences-{length}")
         merge = merging(length, folder, bits, kind)
@@ -238,11 +240,11 @@ def train(docs: DataFrame, workspace: Workspace, order: int = ORDER) -> NgramMod
         sequences = KeyStore(folder, bits, sorted(r["range"] for r in found), (kind,))
         levels.insert(0, Level(sequences, contexts, discounts(sizes[2:].astype(float))))
         rows = merged.where("part = 'shorter'")
-    followed, (n_words, n_pairs, *low) = store(rows, workspace.path("followed"), bits)
+    words, ((n_words, n_pairs, *low), (_, n_tokens, *_)) = store(rows, workspace.path("words"), bits, 2)
     word_off = discounts(np.array(low, float))
     rest = word_off[1] * low[0] + word_off[2] * low[1] + word_off[3] * (n_words - low[0] - low[1])
     return NgramModel(
-        words, followed, levels, int(n_tokens), int(n_words), int(n_pairs), word_off, rest / n_pairs if n_pairs else 1.0
+        words, levels, int(n_tokens), int(n_words), int(n_pairs), word_off, rest / n_pairs if n_pairs else 1.0
     )
 
 
