@@ -23,6 +23,7 @@ from billsift.llm.shared import (
     KeyStore,
     Workspace,
     combined,
+    gathered,
     merge_ranges,
     packed_rows,
     range_bits,
@@ -135,6 +136,20 @@ def store_ids(ids: DataFrame, folder: str) -> KeyStore:
     return KeyStore(folder, bits, [r for r, _ in ranges])
 
 
+def store_least_ids(found: DataFrame, folder: str, bits: int) -> KeyStore:
+    """The number beside each set id (two columns of longs), to be looked up by set id."""
+
+    def least(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        return combined(keys, ids, np.minimum)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gathered(np.stack([column.to_numpy() for column in batch.columns], 1) for batch in batches):
+            yield packed_rows(*least(rows[:, 0].copy().view(np.uint64), rows[:, 1].copy()), bits)
+
+    ranges = merge_ranges(found.mapInArrow(send, PACKED_SCHEMA), folder, np.int64, least)
+    return KeyStore(folder, bits, [number for number, _ in ranges], (np.int64,))
+
+
 def holds(store: KeyStore, ids: np.ndarray) -> np.ndarray:
     return store.find_any(mixed(ids.view(np.uint64)))[0]
 
@@ -303,7 +318,7 @@ def near_duplicates(docs: DataFrame, workspace: Workspace) -> DataFrame:
     sets = (
         profiles.where("set_id is not null")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.count("*").alias("copies"))
         .where("first_id is not null")
     )
     sets = workspace.table(sets, "distinct")
@@ -318,11 +333,21 @@ def near_duplicates(docs: DataFrame, workspace: Workspace) -> DataFrame:
     owned = sets.select("set_id", "first_id").join(classes.withColumnRenamed("node", "set_id"), "set_id")
     least = owned.groupBy("component").agg(F.min("first_id").alias("least_id"))
     changed = owned.join(least, "component").select("set_id", "least_id")
-    found = sets.select("set_id", "first_id").join(changed, "set_id", "left")
-    found = found.select("set_id", F.coalesce("least_id", "first_id").alias("least_id"))
-    return profiles.join(found, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("least_id", "doc_id")).alias("component_id")
-    )
+    found = sets.select("set_id", "first_id", "copies").join(changed, "set_id", "left")
+    found = found.where("copies > 1 or least_id is not null").select("set_id", F.coalesce("least_id", "first_id"))
+    least_ids = store_least_ids(found, workspace.path("least"), range_bits(profiles))
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes, sets = batch.columns
+            known, (least,) = least_ids.find_any(sets.fill_null(0).to_numpy().view(np.uint64))
+            least = np.where(known & sets.is_valid().to_numpy(False), least, ids.fill_null(0).to_numpy())
+            least = pa.array(least, mask=ids.is_null().to_numpy(False))
+            yield pa.record_batch([ids, sizes, least], ["doc_id", "n_shingles", "component_id"])
+
+    # Looked up where the documents are read: in a join, all copies of one text would meet in one task.
+    profiles = profiles.select("doc_id", "n_shingles", "set_id")
+    return profiles.mapInArrow(classify, "doc_id long, n_shingles long, component_id long")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,3 +93,14 @@ def test_signature_estimates_similarity():
     both, own, other = (pick.integers(0, 1 << 63, n, dtype=np.uint64) for n in (800, 100, 100))
     same = minhash.band_keys(np.sort(np.r_[both, own])) == minhash.band_keys(np.sort(np.r_[both, other]))
     assert 8 <= same.sum() <= 28  # 0.8 ** 4 of 32 on average
+
+
+def test_copies_of_one_text_do_not_meet_in_one_task(spark):
+    text = "one two three four five six seven"
+    rows = [(k, text if k % 3 else f"{k} other words {k * k}") for k in range(3000)] + [(None, text), (None, None), (5000, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    found = minhash.near_duplicates(frame, Workspace(spark))
+    assert "Exchange" not in found._jdf.queryExecution().toString()
+    expected = {(k, 1 if k % 3 else k) for k in range(3000)} | {(None, None), (5000, 5000)}
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == expected
+    assert found.count() == len(rows)
