@@ -26,7 +26,7 @@ from billsift.sources.tables import read_table
 #: Stand for the start of a text (never predicted) and its end (a token).
 BEGIN, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 #: Bytes of text scored at a time, and tokens that a task counts before it sends their counts.
-SLICE, COUNTED_TOKENS = 2 << 20, 2_000_000
+SLICE, COUNTED_TOKENS = 2 << 20, 4_000_000
 #: Words in the longest sequences counted, unless the caller names another number.
 ORDER = 2
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -217,7 +217,7 @@ def train(docs: DataFrame, workspace: Workspace, order: int = ORDER) -> NgramMod
     if order < 2:
         raise ValueError(f"A sequence has two words at least, not {order}")
     docs = docs.select(F.col("text").cast("string").alias("text"))
-    bits = range_bits(docs)
+    bits = max(5, range_bits(docs) - 1)  # about a range for each partition: words repeat in every range that is sent
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (texts for batch in batches for texts in text_slices(batch.column(0)))
