@@ -51,7 +51,8 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``text`` in the order of the strings that start there, by at least ``depth`` bytes.
 
     Groups of equal prefixes are refined by the rank of what follows them, and the length that is
-    sorted doubles each time; sorted positions are left alone (Larsson and Sadakane).
+    sorted doubles each time; sorted positions are left alone (Larsson and Sadakane). Strings that are
+    still equal then stay in the order of the text.
     """
     n = len(text)
     keys = np.zeros(n + 8, np.uint64)
@@ -80,6 +81,10 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         new[slots[1:]] |= both[1:] != both[:-1]
         rank[at] = np.maximum.accumulate(np.where(new, slots_all, 0))[slots] + 1
         sorted_to *= 2
+    tied = ~new
+    tied[:-1] |= ~new[1:]
+    at = order[tied]
+    order[tied] = np.sort((rank[at] << np.uint64(32)) | at.astype(np.uint64)) & np.uint64(0xFFFFFFFF)
     return order
 
 
@@ -87,7 +92,9 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int, lanes: int =
     """How many bytes each suffix shares with the one before it in ``order``, up to ``most``.
 
     By Kasai's rule a suffix shares at least one byte less than the suffix one place earlier in the
-    text. Stretches of the text are worked on side by side, each in its own lane.
+    text, if those two keep their order without their first byte. As ``order`` leaves long equal strings
+    unsorted, they may not; the count then begins anew. Stretches of the text are worked on side by side,
+    each in its own lane.
     """
     n = len(text)
     shared = np.zeros(n, np.int64)
@@ -95,6 +102,10 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int, lanes: int =
         return shared
     before = np.full(n, n, np.int64)
     before[order[1:]] = order[:-1]
+    place = np.full(n + 2, n, np.int64)
+    place[order] = np.arange(n)
+    in_order = np.ones(n + 1, bool)
+    in_order[1:] = place[before + 1] < place[1:-1]
     padded = np.concatenate([text.astype(np.int16), np.full(most + 1, -1, np.int16)])
     other = np.concatenate([text.astype(np.int16), np.full(most + 1, -2, np.int16)])
     cuts = np.linspace(0, n, min(lanes, n) + 1).astype(np.int64)
@@ -107,6 +118,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int, lanes: int =
         lengths_by_text[at[done]] = length[done]
         at += done
         length -= done & (length > 0)
+        length[done & ~in_order[at]] = 0
         running = at < ends
         if not running.all():
             at, ends, length = at[running], ends[running], length[running]

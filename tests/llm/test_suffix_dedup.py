@@ -62,3 +62,15 @@ def test_suffix_array_and_common_prefixes(letters):
         a, b = text[order[k - 1] :], text[order[k] :]
         n = next((i for i in range(50) if i >= len(a) or i >= len(b) or a[i] != b[i]), 50)
         assert shared[k] == n
+
+
+def test_common_prefixes_of_passages_repeated_many_times():
+    """Passages longer than the sorted depth leave equal strings in any order; their ends must still be told apart."""
+    pick = random.Random(5)
+    passages = ["".join(pick.choices("abcdefgh ", k=120)) for _ in range(20)]
+    text = "".join(pick.choice(passages) + "".join(pick.choices("abcdefgh ", k=pick.randint(0, 30))) for _ in range(150))
+    data = np.frombuffer(text.encode(), np.uint8)
+    order = suffix_array(data, 50)
+    heads = [text[i : i + 50] for i in order]
+    same = [len(a) == 50 and a == b for a, b in zip(heads, heads[1:], strict=False)]
+    assert ((common_prefixes(data, order, 50) >= 50)[1:] == same).all()
