@@ -33,6 +33,36 @@ def test_per_document_outputs_use_the_whole_path(spark, tmp_path):
     assert len([d for d in os.listdir(tmp_path / "w") if d.startswith("output_name=")]) == 2
 
 
+def test_per_document_outputs_are_single_files_that_spark_reads(spark, tmp_path):
+    """Each output's folder holds its file alone, under a name that reads back; the next table leaves no old output."""
+    names = ["a/x.pdf", "a b=c%2F.pdf", "k'{[^]}\"#*?:\\\n\x7f.pdf", "मिर्च.pdf", None, "~!$&(),;<>@`|+"]
+    rows = [(name, k, None if k else "g") for name in names for k in range(3)]
+    df = spark.createDataFrame(rows, "output_name STRING, line_no INT, goods STRING")
+    path = str(tmp_path / "w")
+    W.write_per_document(df.limit(0).union(spark.createDataFrame([("old", 1, "g")], df.schema)), path)
+    W.write_per_document(df, path)
+    assert {tuple(r) for r in W.read_back(df, path).collect()} == set(rows)
+    folders = [d for d in os.listdir(path) if d.startswith("output_name=")]
+    assert len(folders) == len(names) and all(len(os.listdir(f"{path}/{d}")) == 1 for d in folders)
+    spark_named = str(tmp_path / "s")
+    df.write.partitionBy("output_name").parquet(spark_named)
+    assert set(folders) == {d for d in os.listdir(spark_named) if d.startswith("output_name=")}
+
+
+def test_a_document_longer_than_a_batch_is_one_output(spark, tmp_path):
+    rows = [("a.pdf", k) for k in range(25)] + [("b.pdf", 0)] + [("c.pdf", k) for k in range(10)]
+    df = spark.createDataFrame(rows, "output_name STRING, line_no INT")
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        W.write_per_document(df, str(tmp_path / "w"))
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert sorted(tuple(r) for r in W.read_back(df, str(tmp_path / "w")).collect()) == rows
+
+
 def test_month_rewrite_replaces_only_that_month(spark, tmp_path):
     jan, feb = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
     df = spark.createDataFrame([(jan, 1), (feb, 2)], "upload_month DATE, file_id BIGINT")
