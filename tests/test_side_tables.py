@@ -2,11 +2,13 @@
 annotated examples."""
 
 from collections import Counter
+from pathlib import Path
 
 from billsift.plans import file_jobs as FJ
 from billsift.plans import tagger_jobs as GJ
 from billsift.plans import text_jobs as TJ
-from billsift.plans.storage import output_path
+from billsift.plans.storage import local_folder, output_path
+from billsift.sinks.writers import read_back
 from billsift.sources import tables
 from billsift.tagger import annotations as A
 
@@ -70,3 +72,13 @@ def test_per_file_outputs_and_printed_mismatches(spark, sf001):
     want = {r.file_id for r in records.where(F.col("n_hsn") != F.col("n_items")).collect()}
     assert {r.file_id for r in issues.collect()} == want
     assert {r.issue for r in issues.collect()} <= {"length_mismatch"}
+
+
+def test_printed_workbooks_hold_the_lines_of_the_result(spark, sf001):
+    """One file for each output, with no checksum file beside it, and together they are the returned table."""
+    lines = FJ.workbook_per_file_printed_job(spark, sf001)
+    path = output_path(spark, "workbooks_printed", "tables")
+    assert bag(read_back(lines, path)) == bag(lines)
+    folders = [f for f in Path(local_folder(spark, path)).iterdir() if f.is_dir()]
+    assert len(folders) == lines.select("output_name").distinct().count() > 1
+    assert all([f.name for f in folder.iterdir()] == ["lines.parquet"] for folder in folders)
