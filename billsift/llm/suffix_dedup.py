@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ GRAM = 24
 SHARD_BYTES = 2 << 20
 #: Distinct strings that a task gathers from its shards before it sends them.
 SENT_STRINGS = 3_000_000
+#: Parts of the key space, a power of two, that are sorted one after another before sending, to save memory.
+PARTS = 8
 #: The place of documents without an id: after all others.
 LAST = np.iinfo(np.int64).max
 
@@ -59,35 +62,44 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     keys[:n] = text
     for width in (1, 2, 4):
         keys[:-width] = (keys[:-width] << np.uint64(8 * width)) | keys[width:]
-    keys = keys[:n]
-    order = np.argsort(keys)
+    order = np.argsort(keys[:n]).astype(np.int32)
+    keys = keys[order]
     new = np.ones(n, bool)
-    new[1:] = keys[order[1:]] != keys[order[:-1]]
-    slots_all = np.arange(n)
-    rank = np.zeros(n + 1, np.uint64)
-    rank[order] = np.maximum.accumulate(np.where(new, slots_all, 0)) + 1
+    new[1:] = keys[1:] != keys[:-1]
+    del keys
+    slots_all = np.arange(n, dtype=np.uint32)
+    rank = np.zeros(n + 1, np.uint32)
+    rank[order] = np.maximum.accumulate(np.where(new, slots_all, np.uint32(0))) + np.uint32(1)
     sorted_to = 8
     while sorted_to < depth:
         alone = new.copy()
         alone[:-1] &= new[1:]
-        slots = np.flatnonzero(~alone)
+        slots = np.flatnonzero(~alone).astype(np.int32)
         if not len(slots):
             break
         at = order[slots]
-        both = (rank[at] << np.uint64(32)) | rank[np.minimum(at + sorted_to, n)]
-        by = np.argsort(both)
+        both = _paired(rank[at], rank[np.minimum(at + sorted_to, n)])
+        by = np.argsort(both).astype(np.int32)
         at, both = at[by], both[by]
         order[slots] = at
         new[slots[1:]] |= both[1:] != both[:-1]
-        rank[at] = np.maximum.accumulate(np.where(new, slots_all, 0))[slots] + 1
+        rank[at] = np.maximum.accumulate(np.where(new, slots_all, np.uint32(0)))[slots] + np.uint32(1)
         sorted_to *= 2
     tied = ~new
     tied[:-1] |= ~new[1:]
     at = order[tied]
-    order[tied] = np.sort((rank[at] << np.uint64(32)) | at.astype(np.uint64)) & np.uint64(0xFFFFFFFF)
+    order[tied] = np.sort(_paired(rank[at], at)) & np.uint64(0xFFFFFFFF)
     return order
 
 
+def _paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Two arrays of small numbers as one, in the order of the first and then of the second."""
+    both = high.astype(np.uint64)
+    both <<= np.uint64(32)
+    both |= low.astype(np.uint64)
+    return both
+
+
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int, lanes: int = 8192) -> np.ndarray:
     """How many bytes each suffix shares with the one before it in ``order``, up to ``most``.
 
@@ -97,20 +109,20 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int, lanes: int =
     each in its own lane.
     """
     n = len(text)
-    shared = np.zeros(n, np.int64)
     if n < 2:
-        return shared
-    before = np.full(n, n, np.int64)
+        return np.zeros(n, np.int32)
+    before = np.full(n, n, np.int32)
     before[order[1:]] = order[:-1]
-    place = np.full(n + 2, n, np.int64)
-    place[order] = np.arange(n)
+    place = np.full(n + 2, n, np.int32)
+    place[order] = np.arange(n, dtype=np.int32)
     in_order = np.ones(n + 1, bool)
     in_order[1:] = place[before + 1] < place[1:-1]
+    del place
     padded = np.concatenate([text.astype(np.int16), np.full(most + 1, -1, np.int16)])
     other = np.concatenate([text.astype(np.int16), np.full(most + 1, -2, np.int16)])
     cuts = np.linspace(0, n, min(lanes, n) + 1).astype(np.int64)
     at, ends, length = cuts[:-1].copy(), cuts[1:], np.zeros(len(cuts) - 1, np.int64)
-    lengths_by_text = np.zeros(n, np.int64)
+    lengths_by_text = np.zeros(n, np.int32)
     while len(at):
         more = (length < most) & (padded[at + length] == other[before[at] + length])
         length += more
@@ -206,20 +218,29 @@ def _shards(
             owners.append(ids[texts.first_row + row])
             size += len(data[-1])
             if size >= SHARD_BYTES:
-                yield np.concatenate(data), np.concatenate(starts), np.concatenate(owners)
-                data, starts, owners, size = [], [], [], 0
+                yield _joined(data), _joined(starts), _joined(owners)
+                size = 0
     if size:
-        yield np.concatenate(data), np.concatenate(starts), np.concatenate(owners)
+        yield _joined(data), _joined(starts), _joined(owners)
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """The parts as one array; the list is emptied, so that they do not take memory twice."""
+    whole = np.concatenate(parts)
+    parts.clear()
+    return whole
 
 
 def shard_strings(data: np.ndarray, starts: np.ndarray, owners: np.ndarray, match: int) -> tuple[np.ndarray, ...]:
     """The distinct strings of ``match`` bytes at ``starts``: hash, smallest and largest owner."""
     order = suffix_array(data, match)
-    group = np.empty(len(data), np.int64)
-    group[order] = np.cumsum(common_prefixes(data, order, match) < match)
+    group = np.empty(len(data), np.int32)
+    group[order] = np.cumsum(common_prefixes(data, order, match) < match, dtype=np.int32)
+    del order
     group = group[starts]
-    by = np.argsort(group)
+    by = np.argsort(group).astype(np.int32)
     first = np.flatnonzero(np.r_[True, np.diff(group[by]) > 0])
+    del group
     (hashes,) = window_hashes(data, match)
     owners = owners[by]
     return hashes[starts[by[first]]], np.minimum.reduceat(owners, first), np.maximum.reduceat(owners, first)
@@ -240,13 +261,15 @@ def without_repeats(docs: DataFrame, workspace: Workspace, match: int = MATCH) -
         """The first owner of each key that has several; ``send`` gives keys with their least and last owners."""
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, owners in send(batches):
-                keys, low, high = _owned(keys, owners)
-                times = 1 + (low != high)
-                last = np.cumsum(times) - 1
-                owners = np.repeat(low, times)
-                owners[last] = high
-                yield packed_rows(np.repeat(keys, times), owners, bits)
+            # No loop, whose variables would keep the arrays while the next ones are made.
+            return chain.from_iterable(starmap(packed_parts, send(batches)))
+
+        def packed_parts(keys: np.ndarray, owners: np.ndarray) -> Iterator[pa.RecordBatch]:
+            edges = np.arange(PARTS, dtype=np.uint64) << np.uint64(64 - PARTS.bit_length() + 1)
+            for first, after in pairwise([*edges, None]):
+                own = keys >= first if after is None else (keys >= first) & (keys < after)
+                if own.any():
+                    yield packed_rows(*_ends(keys[own], owners[own]), bits)
 
         def merge(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
             keys, low, high = _owned(keys, owners)
@@ -280,11 +303,11 @@ def without_repeats(docs: DataFrame, workspace: Workspace, match: int = MATCH) -
             several = low != high
             keys += [distinct, distinct[several]]
             owners += [low, high[several]]
+            del distinct, low, high, several
             if sum(map(len, keys)) >= SENT_STRINGS:
-                yield np.concatenate(keys), np.concatenate(owners)
-                keys, owners = [], []
+                yield _joined(keys), _joined(owners)
         if keys:
-            yield np.concatenate(keys), np.concatenate(owners)
+            yield _joined(keys), _joined(owners)
 
     first_owner = first_owners("strings", strings)
 
@@ -313,6 +336,15 @@ def _owned(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[first], *(how.reduceat(owners, first) if len(first) else owners for how in (np.minimum, np.maximum))
 
 
+def _ends(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order with their least and their greatest owner: one row if these are the same, else two."""
+    keys, low, high = _owned(keys, owners)
+    times = 1 + (low != high)
+    owners = np.repeat(low, times)
+    owners[np.cumsum(times) - 1] = high
+    return np.repeat(keys, times), owners
+
+
 def _cut_rows(ids: pa.Array, texts: Texts, gone: np.ndarray) -> pa.RecordBatch:
     bounds = texts.bounds
     edge = np.zeros(len(gone) + 1, bool)

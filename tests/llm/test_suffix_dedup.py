@@ -1,12 +1,13 @@
 """Removal of repeated passages against a brute-force version on small invented texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from billsift.llm.shared import Workspace
-from billsift.llm.suffix_dedup import common_prefixes, suffix_array, without_repeats
+from billsift.llm.suffix_dedup import common_prefixes, shard_strings, suffix_array, without_repeats
 
 
 def expected(rows, match):
@@ -74,3 +75,18 @@ def test_common_prefixes_of_passages_repeated_many_times():
     heads = [text[i : i + 50] for i in order]
     same = [len(a) == 50 and a == b for a, b in zip(heads, heads[1:], strict=False)]
     assert ((common_prefixes(data, order, 50) >= 50)[1:] == same).all()
+
+
+def test_a_shard_takes_little_memory():
+    data = np.random.default_rng(2).integers(97, 105, 1 << 20).astype(np.uint8)
+    data[1 << 19 :] = data[: 1 << 19]
+    starts = np.arange(len(data) - 49, dtype=np.int64)
+    shard_strings(data[:1000], starts[:951], starts[:951], 50)
+    tracemalloc.start()
+    try:
+        found, _, _ = shard_strings(data, starts, starts // 1000, 50)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 1 << 19
+    assert peak < 80 * len(data)
