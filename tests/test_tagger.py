@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -179,6 +180,36 @@ def test_training_ends_by_tolerance_or_at_the_last_pass(spark):
     assert len(history) == M.MAX_ITER or abs(history[-2] - history[-1]) <= M.TOLERANCE * max(1, history[-2])
 
 
+def test_invoice_examples_are_learned_before_the_last_pass(spark, sf001):
+    examples = tables.annotated_examples(spark, sf001)
+    history = M.train(examples.where(~M.holdout(examples.example_id))).history
+    assert len(history) < M.MAX_ITER and history[-2] - history[-1] <= M.TOLERANCE
+
+
+def test_fitted_weights_are_the_least_of_the_objective(spark):
+    """The loss and its slope, worked out densely for tokens of unequal numbers of features, repeated ones included."""
+    pick = np.random.default_rng(3)
+    rows = [([f"w{v}" for v in pick.integers(0, 40, k % 5)], "ABC"[int(pick.integers(0, 3))]) for k in range(5000)]
+    tagger = M.fit(spark.createDataFrame(rows, "feats array<string>, tag string"), num_features=32, reg_param=0.01)
+    columns, x = HashingTF(numFeatures=32), np.zeros((len(rows), 32))
+    for row, (feats, _) in zip(x, rows, strict=True):
+        row[[columns.indexOf(f) for f in feats]] = 1
+    fitted = tagger.model.stages[-1]
+    w, own = fitted.coefficientMatrix.toArray(), np.array([tagger.tags.index(tag) for _, tag in rows])
+    p = np.exp(x @ w.T + fitted.interceptVector.toArray())
+    p /= p.sum(1, keepdims=True)
+    loss = -np.log(p[np.arange(len(rows)), own]).mean() + 0.005 * (w**2).sum()
+    assert tagger.history[-1] == pytest.approx(loss, abs=1e-6)
+    errors = p - np.eye(3)[own]
+    assert abs(errors.T @ x / len(rows) + 0.01 * w).max() < 1e-3 and abs(errors.mean(0)).max() < 1e-3
+
+
+def test_a_single_tag_can_be_learned(spark):
+    rows = spark.createDataFrame([(["a"], "O"), (["b"], "O")], "feats array<string>, tag string")
+    tagger = M.fit(rows, num_features=16)
+    assert tagger.tags == ["O"] and tagger.history == [0.0]
+
+
 def test_token_tables_need_no_exchange(spark, sf001):
     examples = tables.annotated_examples(spark, sf001)
     found = [
