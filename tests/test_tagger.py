@@ -14,6 +14,7 @@ from billsift.tagger import annotations as A
 from billsift.tagger import model as M
 from billsift.tagger import scoring
 from billsift.tagger import tokens as TK
+from billsift.tagger import training
 
 TOKEN = regex.compile(r"(?s)[\p{L}\p{M}\p{N}]+(?:[.,][0-9]+)*|.")
 SPACE = regex.compile(r"\p{White_Space}")
@@ -204,6 +205,19 @@ def test_fitted_weights_are_the_least_of_the_objective(spark):
     assert abs(errors.T @ x / len(rows) + 0.01 * w).max() < 1e-3 and abs(errors.mean(0)).max() < 1e-3
 
 
+def test_many_tokens_take_fewer_passes_to_the_same_weights(spark, monkeypatch):
+    """Passes over all tokens start from the weights that suit some of them."""
+    word = "concat('{}', pmod(hash(id, {}), {}))"
+    feats = ", ".join(word.format(*kind) for kind in (("u", 1, 40), ("v", 2, 9), ("w", 3, 5)))
+    tag = "substr('ABC', 1 + pmod(pmod(hash(id, 1), 40) + pmod(hash(id, 4), 2), 3), 1)"
+    rows = spark.range(0, 150000, 1, 2).selectExpr(f"array({feats}) AS feats", f"{tag} AS tag")
+    whole = M.fit(rows, num_features=256)
+    monkeypatch.setattr(training, "ENOUGH", 1000)
+    started = M.fit(rows, num_features=256)
+    assert len(started.history) < len(whole.history)
+    assert started.history[-1] == pytest.approx(whole.history[-1], abs=1e-5)
+
+
 def test_a_single_tag_can_be_learned(spark):
     rows = spark.createDataFrame([(["a"], "O"), (["b"], "O")], "feats array<string>, tag string")
     tagger = M.fit(rows, num_features=16)
